@@ -1,4 +1,7 @@
 """Report operators. Importing this package registers every report."""
 
-from shelfwise.operators import (allocation, catalog, discounts, expiry, margin, quality,
-                                 replenishment, sales, stock)
+from shelfwise.operators import (allocation, approx, catalog, discounts, expiry, forecast,
+                                 margin, quality, replenishment, sales, segmentation, stock)
+
+__all__ = ["allocation", "approx", "catalog", "discounts", "expiry", "forecast", "margin",
+           "quality", "replenishment", "sales", "segmentation", "stock"]
