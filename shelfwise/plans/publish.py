@@ -32,11 +32,14 @@ def publish_reports(source, path: str | None = None, /, output: str | None = Non
     any earlier version whole. Each report is first written to a staging
     folder made for this run; only when that succeeds is the published table
     replaced from it, so a failing report leaves its previous table untouched
-    and fails the job. Returns one row per report with the rows written."""
+    and fails the job. The cleaned views all reports share are computed once
+    into the staging folder first. Returns one row per report with the rows
+    written."""
     r = source if isinstance(source, Retail) else Retail.load(source, path)
     spark = r.spark
     output = (output or new_run_dir(spark, "reports")).rstrip("/")
     staging = new_run_dir(spark, "reports-staging")
+    r = r.materialized(f"{staging}/_views")
     counts = []
     for name in names or DEFAULT_REPORTS:
         staged = f"{staging}/{name}"

@@ -31,6 +31,14 @@ def latest_rows(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def one_row_per(df: DataFrame, key: str) -> DataFrame:
+    """Keep one of each group of identical copies sharing ``key``. Planned like
+    ``latest_rows``: a partial limit per key before the shuffle, and columns
+    not needed downstream are pruned from the scan."""
+    w = Window.partitionBy(key).orderBy(key)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 class Retail:
     """The nine tables of one retail data set."""
 
@@ -40,6 +48,7 @@ class Retail:
         self.path = path
         self.fmt = fmt
         self._frames = dict(frames or {})
+        self._stored: dict[str, str] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, fmt: str = "parquet") -> "Retail":
@@ -70,16 +79,39 @@ class Retail:
     store_sales = property(lambda self: self.table("store_sales"))
     shipments = property(lambda self: self.table("shipments"))
 
+    def materialized(self, folder: str) -> "Retail":
+        """A copy whose cleaned views (current sales, de-duplicated inventory,
+        current shipments) are computed once and written under ``folder``, so
+        many reports share one de-duplication and their plans start from
+        stored tables rather than a long lineage."""
+        out = Retail(self.spark, dict(self._frames), self.path, self.fmt)
+        for name, view in (("sales", self.sales()), ("inventory", self.inventory()),
+                           ("current_shipments", self.current_shipments())):
+            view.write.parquet(f"{folder}/{name}")
+            out._stored[name] = f"{folder}/{name}"
+        return out
+
     # Cleaned views --------------------------------------------------------
     def sales(self) -> DataFrame:
         """Current sales: each sale_id's latest row, with ``sale_day`` parsed."""
+        if "sales" in self._stored:
+            return self.spark.read.parquet(self._stored["sales"])
         return (latest_rows(self.store_sales, "sale_id", "recorded_at")
                 .withColumn("sale_day", day("sale_date")))
 
-    def inventory(self) -> DataFrame:
-        """Store inventory rows once per inventory_id, with ``expiry`` parsed."""
-        return (self.store_inventory.dropDuplicates(["inventory_id"])
-                .withColumn("expiry", day("expiry_date")))
+    def inventory(self, condition=None) -> DataFrame:
+        """Store inventory rows once per inventory_id, with ``expiry`` parsed.
+
+        Rows sharing an inventory_id are identical copies, so a row filter
+        (``condition``, which may use ``expiry``) gives the same result before
+        or after de-duplication; applying it first lets it reach the scan."""
+        if "inventory" in self._stored:
+            rows = self.spark.read.parquet(self._stored["inventory"])
+            return rows if condition is None else rows.where(condition)
+        rows = self.store_inventory.withColumn("expiry", day("expiry_date"))
+        if condition is not None:
+            rows = rows.where(condition)
+        return one_row_per(rows, "inventory_id")
 
     def positions(self) -> DataFrame:
         """One row per store and product: quantity summed, thresholds at their
@@ -93,9 +125,13 @@ class Retail:
                      F.min("expiry").alias("expiry_date"),
                      F.count(F.lit(1)).alias("row_count")))
 
-    def warehouse_rows(self) -> DataFrame:
-        """Warehouse inventory rows once per warehouse_inventory_id."""
-        return self.warehouse_inventory.dropDuplicates(["warehouse_inventory_id"])
+    def warehouse_rows(self, condition=None) -> DataFrame:
+        """Warehouse inventory rows once per warehouse_inventory_id (copies are
+        identical, so ``condition`` is applied first)."""
+        rows = self.warehouse_inventory
+        if condition is not None:
+            rows = rows.where(condition)
+        return one_row_per(rows, "warehouse_inventory_id")
 
     def warehouse_stock(self) -> DataFrame:
         """Units on hand summed per warehouse and product."""
@@ -105,6 +141,8 @@ class Retail:
 
     def current_shipments(self) -> DataFrame:
         """Each shipment_id's latest status row."""
+        if "current_shipments" in self._stored:
+            return self.spark.read.parquet(self._stored["current_shipments"])
         return latest_rows(self.shipments, "shipment_id", "status_updated_at")
 
 
