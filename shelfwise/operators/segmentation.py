@@ -25,12 +25,13 @@ def store_features(r: Retail, tools_category: str = "Beauty Tools") -> DataFrame
                 F.avg("discount").alias("mean_discount"),
                 (F.sum(tools) / F.sum("quantity_sold")).alias("tools_share"),
                 F.avg("quantity_sold").alias("mean_basket")))
-    stats = raw.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES],
-                    *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES])
-    z = [F.when(F.col(f"s_{c}") > 0, (F.coalesce(F.col(c), F.col(f"m_{c}")) - F.col(f"m_{c}"))
-                / F.col(f"s_{c}")).otherwise(0.0).alias(c) for c in FEATURES]
-    # ``stats`` is a single row of feature means and deviations.
-    return raw.join(F.broadcast(stats), how="inner").select("store_id", *z)
+    # Feature means and deviations are one-row aggregates (scalar subqueries).
+    z = []
+    for c in FEATURES:
+        mean = raw.agg(F.avg(c)).scalar()
+        dev = raw.agg(F.stddev_pop(c)).scalar()
+        z.append(F.when(dev > 0, (F.coalesce(F.col(c), mean) - mean) / dev).otherwise(0.0).alias(c))
+    return raw.select("store_id", *z)
 
 
 def _nearest(centres: list[list[float]]):
