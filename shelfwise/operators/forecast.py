@@ -22,25 +22,31 @@ def weekly_units(r: Retail) -> DataFrame:
 
 
 def seasonal_forecast(weekly: DataFrame, first_week: str, weeks: int,
-                      history_weeks: int = 52) -> DataFrame:
-    """Forecast = a series' mean weekly units over the last ``history_weeks``
-    training weeks x the network's seasonal index for the same week a year
-    earlier (that week's network units over the network's weekly mean).
+                      recent_weeks: int = 8) -> DataFrame:
+    """Forecast = a series' mean weekly units over the last ``recent_weeks``
+    training weeks x a seasonal ratio taken from a year earlier: the network's
+    units in the same week a year before the target, over its mean weekly units
+    in the same ``recent_weeks`` window a year before the forecast start.
 
-    Only weeks before ``first_week`` are read. The index is pooled over all
-    series, so it is stable even where one store sells little."""
+    The ratio carries last year's seasonal shape (such as the fall after the
+    December peak) while the recent level carries this year's growth. It is
+    pooled over all series, so it is stable where one store sells little. Only
+    weeks before ``first_week`` are read; without last year's data the ratio
+    is 1, which gives the recent mean."""
     start = F.lit(first_week).cast("date")
-    hist_from = F.date_sub(start, 7 * history_weeks)
+    year = 7 * 52
     train = weekly.where(F.col("week_start") < start)
-    recent = train.where(F.col("week_start") >= hist_from)
+    recent = train.where(F.col("week_start") >= F.date_sub(start, 7 * recent_weeks))
     level = (recent.groupBy("store_id", "category_name")
-             .agg((F.sum("units") / F.lit(float(history_weeks))).alias("level")))
+             .agg((F.sum("units") / F.lit(float(recent_weeks))).alias("level")))
     series = train.select("store_id", "category_name").distinct()
-    network = recent.groupBy("week_start").agg(F.sum("units").alias("net"))
-    net_mean = network.agg(F.sum("net") / F.lit(float(history_weeks))).scalar()
+    network = train.groupBy("week_start").agg(F.sum("units").alias("net"))
+    year_ago = network.where(F.col("week_start").between(
+        F.date_sub(start, year + 7 * recent_weeks), F.date_sub(start, year + 1)))
+    base = year_ago.agg(F.sum("net") / F.lit(float(recent_weeks))).scalar()
+    index = network.select(F.date_add("week_start", year).alias("week_start"),
+                           (F.col("net") / base).alias("season"))
     weeks_col = F.sequence(start, F.date_add(start, 7 * (weeks - 1)), F.expr("INTERVAL 7 DAYS"))
-    index = (network.select(F.date_add("week_start", 7 * 52).alias("week_start"),
-                            (F.col("net") / net_mean).alias("season")))
     return (series.join(level, ["store_id", "category_name"], "left")
             .withColumn("week_start", F.explode(weeks_col))
             .join(F.broadcast(index), "week_start", "left")

@@ -25,12 +25,14 @@ def store_features(r: Retail, tools_category: str = "Beauty Tools") -> DataFrame
                 F.avg("discount").alias("mean_discount"),
                 (F.sum(tools) / F.sum("quantity_sold")).alias("tools_share"),
                 F.avg("quantity_sold").alias("mean_basket")))
-    # Feature means and deviations are one-row aggregates (scalar subqueries).
+    # Feature means and deviations: one row of eight numbers.
+    stats = raw.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES],
+                    *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES]).first()
     z = []
     for c in FEATURES:
-        mean = raw.agg(F.avg(c)).scalar()
-        dev = raw.agg(F.stddev_pop(c)).scalar()
-        z.append(F.when(dev > 0, (F.coalesce(F.col(c), mean) - mean) / dev).otherwise(0.0).alias(c))
+        mean, dev = stats[f"m_{c}"] or 0.0, stats[f"s_{c}"] or 0.0
+        value = F.coalesce(F.col(c), F.lit(mean))
+        z.append(((value - mean) / dev if dev > 0 else F.lit(0.0)).alias(c))
     return raw.select("store_id", *z)
 
 
@@ -55,7 +57,7 @@ def store_tier_segmentation(r: Retail, k: int = 4, seed: int = 7, max_rounds: in
     centres are k x 4 numbers, the only values brought to the driver."""
     feats = store_features(r).cache()
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(feats)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=20).fit(vec)
     seg = model.transform(vec).select("store_id", *FEATURES,
                                       F.col("prediction").cast("int").alias("segment"))
     for _ in range(max_rounds):
