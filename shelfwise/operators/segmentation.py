@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.retail import Retail, report
+from shelfwise.sources.tables import shared_dir
 
 FEATURES = ("log_units", "mean_discount", "tools_share", "mean_basket")
 
@@ -54,8 +55,10 @@ def store_tier_segmentation(r: Retail, k: int = 4, seed: int = 7, max_rounds: in
 
     k-means (Spark ML) seeds the segments; Lloyd rounds then run until no store
     changes segment, so every store is nearest to its own segment's mean. The
-    centres are k x 4 numbers, the only values brought to the driver."""
-    feats = store_features(r).cache()
+    centres are k x 4 numbers, the only values brought to the driver. Each
+    round is checkpointed to the shared folder."""
+    shared_dir(r.spark)
+    feats = store_features(r).checkpoint()
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=20).fit(vec)
     seg = model.transform(vec).select("store_id", *FEATURES,
@@ -64,7 +67,8 @@ def store_tier_segmentation(r: Retail, k: int = 4, seed: int = 7, max_rounds: in
         centres_rows = (seg.groupBy("segment").agg(*[F.avg(c).alias(c) for c in FEATURES])
                         .orderBy("segment").collect())
         centres = [[row[c] for c in FEATURES] for row in centres_rows]
-        moved = seg.withColumn("next", _nearest(centres)).cache()
+        # A reliable checkpoint in the shared folder cuts the lineage each round.
+        moved = seg.withColumn("next", _nearest(centres)).checkpoint()
         labels = {row["segment"]: i for i, row in enumerate(centres_rows)}
         relabel = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
         changed = moved.where(relabel[F.col("segment")] != F.col("next")).count()

@@ -2,87 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.functions import day, pence, pounds
+from shelfwise.retail import latest_rows
 from shelfwise.streaming.common import batch_writer, read_batches, read_feed, run_until_caught_up
 
-_DAY_MS = 86_400_000
-
 # ---------------------------------------------------------------------------
 # Running units and revenue per store and sale day, corrections replacing rows.
 
+_COUNTED = ("sale_id string, recorded_at timestamp, store_id string, sale_date date, "
+            "units long, rev_p long, valid boolean")
 _DELTA_SCHEMA = "store_id string, sale_date date, d_sales long, d_units long, d_rev_p long"
-_SALE_STATE = ("recorded_ms long, store_id string, sale_date date, units long, rev_p long, "
-               "counted boolean")
-
-
-def _contribution(store_id, sale_date, units, rev_p, sign):
-    return {"store_id": store_id, "sale_date": sale_date, "d_sales": sign,
-            "d_units": sign * units, "d_rev_p": sign * rev_p}
-
-
-def _track_sale(retention_days: int):
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches)).sort_values("recorded_ms", kind="stable")
-        latest = rows.iloc[-1]
-        prev = state.get if state.exists else None
-        if prev is not None and int(latest["recorded_ms"]) <= prev[0]:
-            return
-        out = []
-        if prev is not None and prev[5]:
-            out.append(_contribution(prev[1], prev[2], prev[3], prev[4], -1))
-        valid = pd.notna(latest["store_id"]) and pd.notna(latest["sale_day"])
-        units = 0 if pd.isna(latest["quantity_sold"]) else int(latest["quantity_sold"])
-        rev_p = 0 if pd.isna(latest["rev_p"]) else int(latest["rev_p"])
-        if valid:
-            out.append(_contribution(latest["store_id"], latest["sale_day"], units, rev_p, 1))
-        state.update((int(latest["recorded_ms"]), latest["store_id"] if valid else None,
-                      latest["sale_day"] if valid else None, units, rev_p, bool(valid)))
-        state.setTimeoutTimestamp(int(latest["recorded_ms"]) + retention_days * _DAY_MS)
-        if out:
-            yield pd.DataFrame(out)
-
-    return track
+
+
+def _earlier(spark: SparkSession, log: str, schema: str, batch_id: int, keys: DataFrame) -> DataFrame:
+    """Rows of the batches before ``batch_id`` for the given sale_ids."""
+    return (read_batches(spark, log, schema).where(F.col("batch_id") < batch_id)
+            .join(keys, "sale_id", "left_semi").drop("batch_id"))
 
 
 def stream_store_day_sales(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           retention_days: int = 180, files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Keep units and revenue per store and sale day from the sales feed.
 
-    State per sale_id holds the row currently counted. A later row (a
-    correction) retracts it and adds itself; a replay changes nothing. Each
-    batch writes the net changes per store and day; the table is their sum, so
-    late rows simply add to old days. State is dropped ``retention_days`` after
-    a sale's last row. Returns the running table after catching up."""
-    feed = (read_feed(spark, source, "store_sales", files_per_batch)
-            .withWatermark("recorded_at", "1 day")
-            .select("sale_id", "recorded_at", "store_id", "quantity_sold",
-                    F.unix_millis("recorded_at").alias("recorded_ms"),
-                    day("sale_date").alias("sale_day"), pence("total_amount").alias("rev_p")))
-    deltas = feed.groupBy("sale_id").applyInPandasWithState(
-        _track_sale(retention_days), _DELTA_SCHEMA, _SALE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-    def net(batch: DataFrame, _):
-        return (batch.groupBy("store_id", "sale_date")
-                .agg(*[F.sum(c).alias(c) for c in ("d_sales", "d_units", "d_rev_p")]))
-
-    run_until_caught_up(deltas.writeStream.foreachBatch(batch_writer(output, net)), checkpoint)
+    Each batch keeps its latest row per sale_id and looks up the row counted
+    so far for those ids in the log of earlier batches (``counted/``). Where
+    the new row is later (a correction), the old contribution is retracted and
+    the new one added; a replay changes nothing. The batch writes its counted
+    rows and its net changes per store and day (``deltas/``); the table is the
+    sum of the changes, so late rows simply add to old days. A batch that runs
+    again after a restart reads only earlier batches and rewrites its own
+    folders, so nothing is lost or counted twice."""
+    feed = read_feed(spark, source, "store_sales", files_per_batch)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        valid = F.col("store_id").isNotNull() & F.col("sale_date").isNotNull()
+        latest = (latest_rows(batch, "sale_id", "recorded_at")
+                  .select("sale_id", "recorded_at", "store_id", day("sale_date").alias("sale_date"),
+                          F.coalesce("quantity_sold", F.lit(0)).alias("units"),
+                          F.coalesce(pence("total_amount"), F.lit(0)).alias("rev_p"))
+                  .withColumn("valid", valid))
+        prev = latest_rows(_earlier(spark, f"{output}/counted", _COUNTED, batch_id,
+                                    latest.select("sale_id")), "sale_id", "recorded_at")
+        p = prev.select(*[F.col(c).alias(f"p_{c}") for c in prev.columns])
+        won = (latest.join(p, latest["sale_id"] == p["p_sale_id"], "left")
+               .where(F.col("p_recorded_at").isNull() | (F.col("recorded_at") > F.col("p_recorded_at"))))
+        won.select(*[c for c, _ in (x.split() for x in _COUNTED.split(", "))]).write.mode(
+            "overwrite").parquet(f"{output}/counted/batch_id={batch_id}")
+        won = spark.read.parquet(f"{output}/counted/batch_id={batch_id}").join(
+            p, F.col("sale_id") == F.col("p_sale_id"), "left")
+        plus = won.where("valid").select("store_id", "sale_date", F.lit(1).alias("d_sales"),
+                                         F.col("units").alias("d_units"),
+                                         F.col("rev_p").alias("d_rev_p"))
+        minus = won.where(F.coalesce("p_valid", F.lit(False))).select(
+            F.col("p_store_id").alias("store_id"), F.col("p_sale_date").alias("sale_date"),
+            F.lit(-1).alias("d_sales"), (-F.col("p_units")).alias("d_units"),
+            (-F.col("p_rev_p")).alias("d_rev_p"))
+        (plus.unionByName(minus).groupBy("store_id", "sale_date")
+         .agg(*[F.sum(c).cast("long").alias(c) for c in ("d_sales", "d_units", "d_rev_p")])
+         .write.mode("overwrite").parquet(f"{output}/deltas/batch_id={batch_id}"))
+
+    run_until_caught_up(feed.writeStream.foreachBatch(apply), checkpoint)
     return store_day_sales_table(spark, output)
 
 
 def store_day_sales_table(spark: SparkSession, output: str) -> DataFrame:
     """The running totals: the sum of every batch's net changes."""
-    deltas = read_batches(spark, output, _DELTA_SCHEMA)
+    deltas = read_batches(spark, f"{output}/deltas", _DELTA_SCHEMA)
     return (deltas.groupBy("store_id", "sale_date")
             .agg(F.sum("d_sales").alias("sales"), F.sum("d_units").alias("units"),
                  F.sum("d_rev_p").alias("rev_p"))
@@ -93,67 +81,49 @@ def store_day_sales_table(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Pairs reaching a third deep-discount sale.
 
-_FIRST_SCHEMA = "store_id string, product_id string, recorded_at timestamp"
-
-
-def _first_arrival(retention_days: int):
-    def first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        rows = pd.concat(list(batches)).sort_values("recorded_at", kind="stable")
-        row = rows.iloc[0]
-        state.update((True,))
-        state.setTimeoutTimestamp(int(row["recorded_at"].timestamp() * 1000)
-                                  + retention_days * _DAY_MS)
-        if bool(row["qualifies"]):
-            yield pd.DataFrame([{"store_id": row["store_id"], "product_id": row["product_id"],
-                                 "recorded_at": row["recorded_at"]}])
-
-    return first
+_FIRST_SCHEMA = "sale_id string, store_id string, product_id string, recorded_at timestamp, q boolean"
 
 
 def stream_repeat_discount_pairs(spark: SparkSession, source: str, output: str, checkpoint: str,
                                  min_discount: float = 0.15, min_sales: int = 3,
-                                 retention_days: int = 400, files_per_batch: int = 1) -> DataFrame:
+                                 files_per_batch: int = 1) -> DataFrame:
     """Flag each store and product when its ``min_sales``-th deep-discount
-    sale arrives. A sale counts once, at its first arrival; state per sale_id
-    remembers that it was seen. Each batch writes its counted sales and the
-    flags raised in it. Returns the flags with each pair's final count."""
+    sale arrives. A sale counts once, at its first arrival: each batch keeps
+    its earliest row per sale_id and drops ids already seen in earlier batches
+    (``firsts/``). Counts before the batch come from the same log, and a flag
+    is written in the batch where a pair's count reaches ``min_sales``
+    (``flags/``). Returns the flags with each pair's final count."""
+    feed = read_feed(spark, source, "store_sales", files_per_batch)
     qualifies = (F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
                  & F.coalesce(F.col("discount") >= min_discount, F.lit(False)))
-    feed = (read_feed(spark, source, "store_sales", files_per_batch)
-            .withWatermark("recorded_at", "1 day")
-            .select("sale_id", "store_id", "product_id", "recorded_at",
-                    qualifies.alias("qualifies")))
-    firsts = feed.groupBy("sale_id").applyInPandasWithState(
-        _first_arrival(retention_days), _FIRST_SCHEMA, "seen boolean", "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/counted/batch_id={batch_id}")
-        new = spark.read.parquet(f"{output}/counted/batch_id={batch_id}")
-        earlier = (read_batches(spark, f"{output}/counted", _FIRST_SCHEMA)
-                   .where(F.col("batch_id") < batch_id)
-                   .join(new.select("store_id", "product_id").distinct(),
-                         ["store_id", "product_id"], "left_semi")
-                   .groupBy("store_id", "product_id").agg(F.count(F.lit(1)).alias("before")))
-        w = F.row_number().over(Window.partitionBy("store_id", "product_id")
-                                .orderBy("recorded_at"))
-        flags = (new.withColumn("i", w).join(earlier, ["store_id", "product_id"], "left")
-                 .where(F.coalesce("before", F.lit(0)) + F.col("i") == min_sales)
-                 .select("store_id", "product_id", F.col("recorded_at").alias("flagged_at")))
-        flags.write.mode("overwrite").parquet(f"{output}/flags/batch_id={batch_id}")
-
-    run_until_caught_up(firsts.writeStream.foreachBatch(write), checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        w = Window.partitionBy("sale_id").orderBy("recorded_at")
+        first = (batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                 .select("sale_id", "store_id", "product_id", "recorded_at", qualifies.alias("q")))
+        seen = _earlier(spark, f"{output}/firsts", _FIRST_SCHEMA, batch_id, first.select("sale_id"))
+        (first.join(seen.select("sale_id"), "sale_id", "left_anti")
+         .write.mode("overwrite").parquet(f"{output}/firsts/batch_id={batch_id}"))
+        new = spark.read.parquet(f"{output}/firsts/batch_id={batch_id}").where("q")
+        before = (read_batches(spark, f"{output}/firsts", _FIRST_SCHEMA)
+                  .where((F.col("batch_id") < batch_id) & F.col("q"))
+                  .join(new.select("store_id", "product_id").distinct(),
+                        ["store_id", "product_id"], "left_semi")
+                  .groupBy("store_id", "product_id").agg(F.count(F.lit(1)).alias("before")))
+        i = F.row_number().over(Window.partitionBy("store_id", "product_id")
+                                .orderBy("recorded_at", "sale_id"))
+        (new.withColumn("i", i).join(before, ["store_id", "product_id"], "left")
+         .where(F.coalesce("before", F.lit(0)) + F.col("i") == min_sales)
+         .select("store_id", "product_id", F.col("recorded_at").alias("flagged_at"))
+         .write.mode("overwrite").parquet(f"{output}/flags/batch_id={batch_id}"))
+
+    run_until_caught_up(feed.writeStream.foreachBatch(apply), checkpoint)
     return repeat_discount_flags(spark, output)
 
 
 def repeat_discount_flags(spark: SparkSession, output: str) -> DataFrame:
     """Flags raised so far, with each pair's count of counted sales."""
-    counted = read_batches(spark, f"{output}/counted", _FIRST_SCHEMA)
+    counted = read_batches(spark, f"{output}/firsts", _FIRST_SCHEMA).where("q")
     flags = read_batches(spark, f"{output}/flags",
                          "store_id string, product_id string, flagged_at timestamp")
     totals = counted.groupBy("store_id", "product_id").agg(F.count(F.lit(1)).alias("deep_sales"))
