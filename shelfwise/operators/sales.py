@@ -326,3 +326,21 @@ def days_since_last_sale(r: Retail, as_of: str = AS_OF) -> DataFrame:
             .select("store_id", "product_id", "quantity", "last_sale_date",
                     F.datediff(t0, "last_sale_date").cast("long").alias("days_since_last_sale"),
                     F.col("last_sale_date").isNull().alias("never_sold")))
+
+
+@report
+def sales_by_weekday(r: Retail) -> DataFrame:
+    """Per tier and day of the week (1 = Monday): transactions, units, revenue
+    and the day's share of the tier's units, to plan staffing and deliveries."""
+    weekday = ((F.dayofweek("sale_day") + 5) % 7 + 1).alias("weekday")
+    per = (r.sales().where(F.col("sale_day").isNotNull())
+           .groupBy("store_id", weekday)
+           .agg(F.count(F.lit(1)).alias("transactions"), F.sum("quantity_sold").alias("units"),
+                sum_pence("total_amount").alias("rev_p")))
+    keys = ["store_size_category", "weekday"]
+    g = (per.join(r.stores.select("store_id", "store_size_category"), "store_id")
+         .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("transactions", "units", "rev_p")]))
+    # One row per tier and weekday: a small table, so a window per tier is cheap.
+    tier_units = F.sum("units").over(Window.partitionBy("store_size_category"))
+    return g.select(*keys, "transactions", "units", pounds("rev_p").alias("revenue"),
+                    ratio("units", tier_units, 4).alias("unit_share"))

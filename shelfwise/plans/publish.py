@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-import shelfwise.operators  # registers every report
 from shelfwise.retail import REPORTS, Retail
 from shelfwise.sources.tables import new_run_dir
 
-# The reference reports, in their original order.
-REFERENCE_REPORTS = (
+# The 22 core reports, in their customary order.
+CORE_REPORTS = (
     "store_directory", "category_price_bands", "store_inventory_footprint",
     "store_sales_performance", "store_sell_through", "below_minimum_stock", "near_expiry_stock",
     "tier_category_sales", "category_sell_through", "category_margin", "store_margin",
@@ -17,13 +16,13 @@ REFERENCE_REPORTS = (
     "store_shortage_status", "warehouse_cover_for_shortages", "open_shipments",
     "reorder_coverage", "repeat_discounts", "dead_stock", "tier_discount_comparison",
 )
-# Analyses the reference describes without computing them.
+# Analyses built on the core reports.
 DESCRIBED_ANALYSES = (
     "category_sell_through_corrected", "overstock_positions", "allocation_imbalance",
     "premium_misallocation", "write_off_by_location", "redistribution_plan", "ghost_shipments",
     "velocity_reorder_levels", "discount_effectiveness",
 )
-DEFAULT_REPORTS = REFERENCE_REPORTS + DESCRIBED_ANALYSES
+DEFAULT_REPORTS = CORE_REPORTS + DESCRIBED_ANALYSES
 
 
 def publish_reports(source, path: str | None = None, /, output: str | None = None,

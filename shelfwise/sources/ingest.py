@@ -61,7 +61,7 @@ def validated_sales(batch: DataFrame, stores: DataFrame, products: DataFrame) ->
     return s.withColumn("reason", reason).drop("_s", "_p")
 
 
-def ingest_sales_increment(spark: SparkSession, landing: str, reference: str, target: str,
+def ingest_sales_increment(spark: SparkSession, landing: str, tables: str, target: str,
                            quarantine: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Load raw sales files that arrived in ``landing`` since the last run.
 
@@ -69,8 +69,8 @@ def ingest_sales_increment(spark: SparkSession, landing: str, reference: str, ta
     reads only new ones. Invalid rows go to ``quarantine/batch_id=N`` with a
     reason; valid rows, with ``sale_date`` as a date, are merged into
     ``target`` by sale_id (latest recorded_at wins). Store and product ids are
-    checked against the tables under ``reference``. Returns the merged table."""
-    r = Retail.load(spark, reference)
+    checked against the tables under ``tables``. Returns the merged table."""
+    r = Retail.load(spark, tables)
     stores, products = r.stores, r.products
 
     def load(batch: DataFrame, batch_id: int) -> None:

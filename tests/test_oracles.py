@@ -7,7 +7,6 @@ import os
 import duckdb
 import pytest
 
-import shelfwise.operators  # noqa: F401
 from shelfwise.model import TABLE_NAMES
 from shelfwise.oracles import ORACLE_SQL
 from shelfwise.retail import REPORTS, Retail

@@ -7,7 +7,6 @@ import os
 
 import pytest
 
-import shelfwise.operators  # noqa: F401
 from shelfwise.retail import REPORTS, Retail
 
 # Reports that write tables or run iterative jobs; their plans are checked elsewhere.

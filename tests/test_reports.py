@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-import shelfwise.operators  # noqa: F401
 from shelfwise.operators import (allocation, discounts, expiry, margin, quality, replenishment,
                                  sales, stock)
 from tests.tables import CATEGORIES, STORES, at, retail
@@ -251,3 +250,15 @@ def test_monthly_growth_needs_the_previous_calendar_month(spark):
                                    sale(3, 1, day="2025-04-10", amount=50.0)])
     got = {x.year_month: (x.prev_revenue, x.growth) for x in sales.monthly_sales_growth(r).collect()}
     assert got == {"2025-01": (None, None), "2025-02": (100.0, 0.5), "2025-04": (None, None)}
+
+
+def test_stockout_risk_compares_cover_with_lead_time(spark):
+    from shelfwise.operators import replenishment as rep
+    ship = {"warehouse_id": "WH001", "store_id": "ST001", "product_id": "P1",
+            "shipment_status": "Received", "status_updated_at": at("2025-05-20")}
+    r = retail(spark, store_inventory=[inv(1, 10), inv(2, 500, product="P2")],
+               store_sales=[sale(1, 90, day="2026-03-01"), sale(2, 90, product="P2", day="2026-03-01")],
+               shipments=[dict(ship, shipment_id="A", shipment_date="2025-05-01", received_date="2025-05-15")])
+    got = {x.product_id: (x.days_of_cover, x.lead_days, x.at_risk)
+           for x in rep.stockout_risk(r).collect()}
+    assert got == {"P1": (10.0, 14, True), "P2": (500.0, 14, False)}
