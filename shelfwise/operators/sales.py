@@ -11,7 +11,7 @@ from shelfwise.functions import month_text, pence, pounds, ratio, sum_pence, yea
 from shelfwise.functions.ordering import running_total_desc
 from shelfwise.model import AS_OF, PREMIUM
 from shelfwise.retail import Retail, report
-from shelfwise.sources.tables import new_run_dir
+from shelfwise.sources.tables import new_run_dir, shared_dir
 
 
 def pair_sales(sales: DataFrame, *extra_keys) -> DataFrame:
@@ -201,7 +201,11 @@ def top_products_per_store(r: Retail, k: int = 10) -> DataFrame:
 def product_abc_classes(r: Retail, a_share: float = 0.80, b_share: float = 0.95) -> DataFrame:
     """Class A, B or C per product by cumulative share of network revenue."""
     sales = r.sales().where(F.col("product_id").isNotNull() & F.col("total_amount").isNotNull())
-    per_product = sales.groupBy("product_id").agg(sum_pence("total_amount").alias("rev_p"))
+    shared_dir(r.spark)
+    # One row per product, checkpointed: the total and the banded running sum
+    # below both read it, and neither should repeat the sales de-duplication.
+    per_product = (sales.groupBy("product_id").agg(sum_pence("total_amount").alias("rev_p"))
+                   .checkpoint())
     positive = per_product.where(F.col("rev_p") > 0)
     total = positive.agg(F.sum("rev_p")).scalar()
     ranked = running_total_desc(positive, "rev_p", "product_id", "cum_p")
