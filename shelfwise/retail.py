@@ -115,9 +115,22 @@ class Retail:
 
     def positions(self) -> DataFrame:
         """One row per store and product: quantity summed, thresholds at their
-        largest, earliest expiry and the number of inventory rows."""
-        return (self.inventory()
-                .where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+        largest, earliest expiry and the number of inventory rows.
+
+        Copies of an inventory row are identical, so the de-duplication is a
+        hash aggregation by store, product and inventory_id and the sum a
+        second one by store and product. Both combine map-side before their
+        shuffle, and the first spreads even a store and product holding a
+        large share of the rows across tasks by inventory_id."""
+        if "inventory" in self._stored:
+            rows = self.inventory()
+        else:
+            rows = (self.store_inventory.withColumn("expiry", day("expiry_date"))
+                    .where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+                    .groupBy("store_id", "product_id", "inventory_id")
+                    .agg(*[F.max(c).alias(c) for c in
+                           ("quantity", "reorder_level", "min_stock_level", "expiry")]))
+        return (rows.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
                 .groupBy("store_id", "product_id")
                 .agg(F.sum("quantity").alias("quantity"),
                      F.max("reorder_level").alias("reorder_level"),
@@ -134,8 +147,11 @@ class Retail:
         return one_row_per(rows, "warehouse_inventory_id")
 
     def warehouse_stock(self) -> DataFrame:
-        """Units on hand summed per warehouse and product."""
-        return (self.warehouse_rows()
+        """Units on hand summed per warehouse and product (rows once per
+        warehouse_inventory_id, planned as in ``positions``)."""
+        return (self.warehouse_inventory
+                .groupBy("warehouse_id", "product_id", "warehouse_inventory_id")
+                .agg(F.max("quantity_on_hand").alias("quantity_on_hand"))
                 .groupBy("warehouse_id", "product_id")
                 .agg(F.sum("quantity_on_hand").alias("warehouse_stock")))
 
