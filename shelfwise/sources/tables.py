@@ -39,11 +39,15 @@ def typed(df: DataFrame, name: str) -> DataFrame:
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by the cluster for intermediate and checkpoint data:
-    the session's checkpoint directory. Only where none is set (a local run) is
-    a fresh local folder created and registered."""
+    the session's checkpoint directory. Only where none is set and the session
+    runs in local mode is a fresh local folder created and registered; on a
+    cluster a local folder would not be seen by other executors, so an unset
+    checkpoint directory is an error there."""
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         found = tempfile.mkdtemp(prefix="shelfwise-")
         sc.setCheckpointDir(found)
         found = sc.getCheckpointDir() or found

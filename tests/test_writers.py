@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import sales
 from shelfwise.plans import publish
 from shelfwise.retail import REPORTS
-from shelfwise.sources.tables import new_run_dir, write_retail_tables
+from shelfwise.sources.tables import new_run_dir, shared_dir, write_retail_tables
 from tests.tables import STORES, at, retail
 
 
@@ -54,3 +54,35 @@ def test_failed_report_leaves_previous_table(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         publish.publish_reports(r, output=out, names=["store_directory"])
     assert spark.read.parquet(f"{out}/store_directory").count() == 2
+
+
+class _Context:
+    def __init__(self, master, checkpoint_dir=None):
+        self.master = master
+        self._dir = checkpoint_dir
+
+    def getCheckpointDir(self):
+        return self._dir
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Session:
+    """Stands in for a session on a cluster; only what shared_dir reads."""
+
+    def __init__(self, master, checkpoint_dir=None):
+        self.sparkContext = _Context(master, checkpoint_dir)
+        self.conf = _Conf()
+
+
+def test_shared_dir_uses_the_sessions_checkpoint_folder():
+    session = _Session("yarn", "hdfs://shared/checkpoints/")
+    assert shared_dir(session) == "hdfs://shared/checkpoints"
+
+
+def test_shared_dir_refuses_a_local_folder_on_a_cluster():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(_Session("spark://master:7077"))
