@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import day
@@ -47,36 +47,58 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _keyed(r: Retail, pairs: list[tuple[str, str, Column]]) -> DataFrame:
+    """``(table, key_name, value)`` triples turned into rows ``table_name,
+    key_name, key_value``, one per table row and key: each table is read once
+    and its keys unpivoted with ``explode``."""
+    grouped: dict[str, list[Column]] = {}
+    for table, name, value in pairs:
+        grouped.setdefault(table, []).append(
+            F.struct(F.lit(name).alias("key_name"), value.alias("key_value")))
+    return _union([r.table(table).select(F.lit(table).alias("table_name"),
+                                         F.explode(F.array(*keys)).alias("_k"))
+                   .select("table_name", "_k.key_name", "_k.key_value")
+                   for table, keys in grouped.items()])
+
+
 @report
 def key_violations(r: Retail) -> DataFrame:
     """Key values that are null or occur in more than one row, per table and
-    key, with their row counts. Every row counts, copies included."""
-    parts = []
+    key, with their row counts. Every row counts, copies included.
+
+    Each table is read once; all keys are counted in one aggregation, combined
+    map-side, so a value held by many rows reaches the shuffle as one row per
+    task."""
+    pairs = []
     for table, cols in KEYS:
         value = F.col(cols[0])
         if len(cols) > 1:
             any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
             value = F.when(~any_null, F.concat_ws("|", *cols))
-        counted = (r.table(table).groupBy(value.alias("key_value"))
-                   .agg(F.count(F.lit(1)).alias("row_count")))
-        parts.append(counted.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
-                     .select(F.lit(table).alias("table_name"),
-                             F.lit("|".join(cols)).alias("key_name"), "key_value", "row_count"))
-    return _union(parts)
+        pairs.append((table, "|".join(cols), value))
+    counted = (_keyed(r, pairs).groupBy("table_name", "key_name", "key_value")
+               .agg(F.count(F.lit(1)).alias("row_count")))
+    return counted.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
 @report
 def orphan_references(r: Retail) -> DataFrame:
     """Child id values with no parent row of exactly that id, per relationship,
-    with the number of child rows holding them."""
-    parts = []
-    for child, col, parent in RELATIONSHIPS:
-        counted = (r.table(child).where(F.col(col).isNotNull()).groupBy(col)
-                   .agg(F.count(F.lit(1)).alias("row_count")))
-        orphans = counted.join(r.table(parent).select(col), col, "left_anti")
-        parts.append(orphans.select(F.lit(child).alias("table_name"), F.lit(col).alias("key_name"),
-                                    F.col(col).alias("key_value"), "row_count"))
-    return _union(parts)
+    with the number of child rows holding them.
+
+    Each child table is read once and all its references are counted in one
+    aggregation; one anti-join against the union of parent ids (one read per
+    parent table) then keeps the values no parent holds."""
+    refs = _keyed(r, [(child, col, F.col(col)) for child, col, _ in RELATIONSHIPS])
+    counted = (refs.where(F.col("key_value").isNotNull())
+               .groupBy("table_name", "key_name", "key_value")
+               .agg(F.count(F.lit(1)).alias("row_count")))
+    parents = {parent: col for _, col, parent in RELATIONSHIPS}
+    known = _union([r.table(parent).select(F.lit(col).alias("key_name"),
+                                           F.col(col).alias("key_value"))
+                    for parent, col in parents.items()])
+    return (counted.join(known, ["key_name", "key_value"], "left_anti")
+            .select("table_name", "key_name", "key_value", "row_count"))
 
 
 def sales_with_reason(r: Retail) -> DataFrame:
