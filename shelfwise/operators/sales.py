@@ -227,9 +227,11 @@ def monthly_sales_growth(r: Retail) -> DataFrame:
     sales = r.sales().where(F.col("store_id").isNotNull() & F.col("sale_day").isNotNull())
     monthly = (sales.groupBy("store_id", F.trunc("sale_day", "month").alias("month"))
                .agg(sum_pence("total_amount").alias("rev_p")))
-    prev = monthly.select("store_id", F.add_months("month", 1).alias("month"),
-                          F.col("rev_p").alias("prev_p"))
-    return (monthly.join(prev, ["store_id", "month"], "left")
+    # The month exactly one before, if the store sold in it: a range of one
+    # month on a month index, within the store's few rows, with no join back.
+    index = F.year("month") * 12 + F.month("month")
+    prev = F.sum("rev_p").over(Window.partitionBy("store_id").orderBy(index).rangeBetween(-1, -1))
+    return (monthly.withColumn("prev_p", prev)
             .select("store_id", month_text(F.col("month")).alias("year_month"),
                     pounds("rev_p").alias("revenue"), pounds("prev_p").alias("prev_revenue"),
                     ratio(F.col("rev_p") - F.col("prev_p"), "prev_p", 4).alias("growth")))
@@ -291,17 +293,21 @@ def sold_not_stocked(r: Retail) -> DataFrame:
 def product_store_coverage(r: Retail, year: int = 2025) -> DataFrame:
     """Per catalogue product: stores stocking it against stores selling it in
     the year, and stores that stock it without selling it."""
-    stocking = r.positions().where(F.col("quantity") > 0).select("store_id", "product_id")
+    stocking = (r.positions().where(F.col("quantity") > 0)
+                .select("store_id", "product_id", F.lit(True).alias("stocks")))
     selling = (r.sales().where(year_range(F.col("sale_day"), year)
                                & (F.col("quantity_sold") > 0) & F.col("store_id").isNotNull())
-               .select("store_id", "product_id").distinct())
-    idle = stocking.join(selling, ["store_id", "product_id"], "left_anti")
-    count = lambda df, name: df.groupBy("product_id").agg(F.count(F.lit(1)).alias(name))
-    out = (r.products.select("product_id").distinct()
-           .join(count(stocking, "stores_stocking"), "product_id", "left")
-           .join(count(selling, "stores_selling"), "product_id", "left")
-           .join(count(idle, "stocked_not_selling"), "product_id", "left"))
-    return out.select("product_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in
+               .select("store_id", "product_id").distinct().withColumn("sells", F.lit(True)))
+    # One row per store and product that stocks or sells it; both sides are
+    # unique per pair, so a single outer join gives all three counts.
+    stocks, sells = F.coalesce("stocks", F.lit(False)), F.coalesce("sells", F.lit(False))
+    per_product = (stocking.join(selling, ["store_id", "product_id"], "full")
+                   .groupBy("product_id")
+                   .agg(F.count_if(stocks).alias("stores_stocking"),
+                        F.count_if(sells).alias("stores_selling"),
+                        F.count_if(stocks & ~sells).alias("stocked_not_selling")))
+    out = r.products.select("product_id").distinct().join(per_product, "product_id", "left")
+    return out.select("product_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
                                       ("stores_stocking", "stores_selling", "stocked_not_selling")])
 
 
