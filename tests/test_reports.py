@@ -227,6 +227,25 @@ def test_key_violations_and_orphans(spark):
     assert ("store_sales", "product_id", "P1 ") in orphans
 
 
+def test_audits_keep_each_key_of_a_table_apart(spark):
+    # Odd rows: a null inventory_id, a null store_id, a repeated position and
+    # a shipment naming an unknown warehouse and no store.
+    rows = [dict(inv(1, 5), inventory_id=None), inv(2, 5), inv(3, 5),
+            dict(inv(4, 5), store_id=None), inv(4, 5)]
+    ship = {"shipment_id": "SH1", "warehouse_id": "WH9", "store_id": None, "product_id": "P1"}
+    r = retail(spark, stores=STORES, products=[PRODUCT], categories=CATEGORIES,
+               store_inventory=rows, shipments=[ship], warehouses=[{"warehouse_id": "WH1"}])
+    keys = {(x.table_name, x.key_name, x.key_value): x.row_count
+            for x in quality.key_violations(r).collect()}
+    assert keys == {("store_inventory", "inventory_id", None): 1,
+                    ("store_inventory", "inventory_id", "I4"): 2,
+                    ("store_inventory", "store_id|product_id", None): 1,
+                    ("store_inventory", "store_id|product_id", "ST001|P1"): 4}
+    orphans = {(x.table_name, x.key_name, x.key_value): x.row_count
+               for x in quality.orphan_references(r).collect()}
+    assert orphans == {("shipments", "warehouse_id", "WH9"): 1}
+
+
 def test_store_product_velocity_and_days_since_last_sale(spark):
     r = retail(spark, store_inventory=[inv(1, 5)],
                store_sales=[sale(1, 6, day="2025-02-01"), sale(2, -1, day="2025-03-01"),
