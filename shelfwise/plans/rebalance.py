@@ -87,15 +87,17 @@ def stock_rebalance_rounds(r: Retail, work: str | None = None, max_rounds: int |
         if moves.isEmpty():
             break
         rounds += 1
-        _apply(pos, moves).write.parquet(f"{work}/positions/round={rounds}")
+        # A product without a transfer this round keeps its positions and so
+        # never transfers again: only the products that moved are carried on.
+        moved = moves.select("product_id").distinct()
+        _apply(pos.join(moved, "product_id", "left_semi"), moves).write.parquet(
+            f"{work}/positions/round={rounds}")
         pos = spark.read.parquet(f"{work}/positions/round={rounds}")
     if rounds == 0:
         return spark.createDataFrame([], "round int, transfers bigint, units bigint, "
                                          "value double, receivers_left bigint")
     moves = spark.read.parquet(f"{work}/moves").where(F.col("round") <= rounds)
-    positions = spark.read.parquet(f"{work}/positions").where(F.col("round") >= 1)
-    short = (positions.where(F.col("quantity") < F.col("reorder_level"))
-             .groupBy("round").agg(F.count(F.lit(1)).alias("receivers_left")))
+    short = _receivers_left(spark.read.parquet(f"{work}/positions"))
     per_round = (moves.join(prices, "product_id", "left")
                  .groupBy("round")
                  .agg(F.count(F.lit(1)).alias("transfers"), F.sum("units").alias("units"),
@@ -105,3 +107,28 @@ def stock_rebalance_rounds(r: Retail, work: str | None = None, max_rounds: int |
                     pounds("_v").alias("value"),
                     F.coalesce("receivers_left", F.lit(0)).alias("receivers_left"))
             .orderBy("round"))
+
+
+def _receivers_left(positions: DataFrame) -> DataFrame:
+    """Receivers still short after each round ``k`` >= 1.
+
+    ``positions`` holds every position at round 0 and, for each later round,
+    only the positions of the products that moved in it. A product moves in
+    rounds 1..m and then stays as it was after round m, so after round k it
+    counts as its round-k rows if it moved in round k, else as its rows of
+    its last round m < k."""
+    short = (positions.groupBy("product_id", "round")
+             .agg(F.count_if(F.col("quantity") < F.col("reorder_level")).alias("short")))
+    moving = short.where(F.col("round") >= 1).groupBy("round").agg(F.sum("short").alias("a"))
+    last = F.max("round").over(Window.partitionBy("product_id"))
+    stopped = (short.withColumn("last", last).where(F.col("round") == F.col("last"))
+               .groupBy(F.col("round").alias("stop")).agg(F.sum("short").alias("f")))
+    # Rows per round, so a window over all of them is small: the running sum
+    # of the products' final counts up to round k - 1 is added to round k.
+    events = (moving.select("round", "a", F.lit(0).cast("long").alias("f"))
+              .unionByName(stopped.select((F.col("stop") + 1).alias("round"),
+                                          F.lit(None).cast("long").alias("a"),
+                                          F.col("f").cast("long").alias("f"))))
+    upto = Window.orderBy("round").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (events.withColumn("b", F.sum("f").over(upto)).where(F.col("a").isNotNull())
+            .select("round", (F.col("a") + F.col("b")).alias("receivers_left")))
