@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.retail import Retail, report
-from shelfwise.sources.tables import new_run_dir
+from shelfwise.sources.tables import new_run_dir, shared_dir
 
 
 def weekly_units(r: Retail) -> DataFrame:
@@ -35,7 +35,12 @@ def seasonal_forecast(weekly: DataFrame, first_week: str, weeks: int,
     is 1, which gives the recent mean."""
     start = F.lit(first_week).cast("date")
     year = 7 * 52
-    train = weekly.where(F.col("week_start") < start)
+    # Training weeks are read by the level, the series, the network totals and
+    # the seasonal base; a reliable checkpoint in the shared folder keeps the
+    # sales behind them from being scanned and de-duplicated once for each.
+    # They are one row per store, category and week, small beside the sales.
+    shared_dir(weekly.sparkSession)
+    train = weekly.where(F.col("week_start") < start).checkpoint()
     recent = train.where(F.col("week_start") >= F.date_sub(start, 7 * recent_weeks))
     level = (recent.groupBy("store_id", "category_name")
              .agg((F.sum("units") / F.lit(float(recent_weeks))).alias("level")))
