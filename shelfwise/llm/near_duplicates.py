@@ -6,9 +6,10 @@ sets confirm the links, and connected components form the groups.
 * Texts with equal shingle sets are one class from the start, so thousands of
   exact copies cost one comparison.
 * In each bucket one member, a different one in each band, is compared with all
-  others. That joins nearly every group with few comparisons. Buckets in which
-  separate groups remain are then compared in full, across groups only, so no
-  link between groups is lost and no bucket's pairs are all written out.
+  others. That joins nearly every group with few comparisons.
+* Buckets in which separate groups remain are then searched in full, across
+  groups only. Blocks of members meet as matrices of sketches, and only pairs
+  whose sketches leave a link possible are written out, each once.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ from shelfwise.llm.storage import stored
 
 # 32 bands of 4 coordinates miss a pair of similarity 0.8 with a chance of 5e-8.
 BANDS, ROWS = 32, 4
+# Sketches have more coordinates than the bands use, for close estimates: their standard
+# error at similarity 0.8 is 0.02, and pairs four errors below the threshold are ruled out.
+# Of links exactly at the threshold that loses 3 in 100,000, of all others next to none.
+SKETCH = 384
+ERRORS = 4
+CHUNK = 256                      # members of a bucket in a block, about
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -34,7 +41,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
     """A key for each band of each sketch; equal keys mean equal coordinates."""
-    parts = sketch.reshape(len(sketch), BANDS, ROWS)
+    parts = sketch[:, :BANDS * ROWS].reshape(len(sketch), BANDS, ROWS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2]).copy()
     for i in range(ROWS):
         keys = shingles.mix(keys + parts[:, :, i])
@@ -49,15 +56,17 @@ def _signatures(words: int):
                 owner = np.repeat(np.arange(len(counts)), counts)
                 total = np.zeros(len(counts), np.uint64)
                 np.add.at(total, owner, shingles.mix(sets + np.uint64(1)))
-                keys = band_keys(shingles.similarity_sketches(sets, counts, BANDS * ROWS))
+                sketch = shingles.similarity_sketches(sets, counts, SKETCH)
+                keys = band_keys(sketch)
+                short = shingles.mix(sketch).astype(np.uint16)
                 bands = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(np.where(counts > 0, BANDS, 0))), pa.int32()),
                     _signed(keys[counts > 0].reshape(-1)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first:end], batch.column("text_hash")[first:end],
                      pa.array(shingles.mix(total + counts.astype(np.uint64)).view(np.int64), mask=counts == 0),
-                     pa.array(counts.astype(np.int64)), bands],
-                    ["doc_id", "text_hash", "set_id", "n_shingles", "bands"])
+                     pa.array(counts.astype(np.int64)), bands, pa.array([x.tobytes() for x in short], pa.binary())],
+                    ["doc_id", "text_hash", "set_id", "n_shingles", "bands", "sketch"])
     return run
 
 
@@ -96,6 +105,49 @@ def _similar(percent: int):
     return run
 
 
+class _Members:
+    """A column of member lists as flat arrays."""
+
+    def __init__(self, column: pa.Array):
+        self.ends = np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False)))
+        flat = column.flatten()
+        self.ids, self.roots = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("set_id", "root"))
+        self.hub = flat.field("is_hub").to_numpy(zero_copy_only=False)
+        self.bands = flat.field("bands").flatten().to_numpy().reshape(-1, BANDS)
+        self.sketch = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint16).reshape(-1, SKETCH)
+
+    def row(self, i: int) -> slice:
+        return slice(self.ends[i], self.ends[i + 1])
+
+
+def _possible(percent: int):
+    """Pairs across groups that may be links, each in the first band that both members share."""
+    share = percent / 100
+    least = SKETCH * (share - ERRORS * (share * (1 - share) / SKETCH) ** 0.5)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = _Members(batch.column("others")), _Members(batch.column("members"))
+            band, main = (batch.column(c).to_numpy() for c in ("band", "main"))
+            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for i in range(len(batch)):
+                x, y = a.row(i), b.row(i)
+                open_pair = ((a.roots[x][:, None] != b.roots[y]) & ~a.hub[x][:, None] & ~b.hub[y]
+                             & ((b.roots[y] == main[i]) | (a.ids[x][:, None] < b.ids[y])))
+                m, n = np.nonzero(open_pair)
+                for start in range(0, len(m), 1 << 14):
+                    p, q = x.start + m[start:start + (1 << 14)], y.start + n[start:start + (1 << 14)]
+                    near = (a.sketch[p] == b.sketch[q]).sum(axis=1) >= least
+                    p, q = p[near], q[near]
+                    first = (a.bands[p] == b.bands[q]).argmax(axis=1)
+                    here = a.bands[p, first] == band[i]
+                    left.append(a.ids[p[here]])
+                    right.append(b.ids[q[here]])
+            left, right = np.concatenate(left), np.concatenate(right)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+    return run
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("a_set"))
@@ -117,7 +169,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     rows = stored(docs.mapInArrow(
-        _signatures(words), "doc_id long, text_hash long, set_id long, n_shingles long, bands array<long>"), "sketches")
+        _signatures(words), "doc_id long, text_hash long, set_id long, n_shingles long, bands array<long>, sketch binary"),
+        "sketches")
 
     entries = rows.select("set_id", F.explode("bands").alias("band"))
     order = F.xxhash64("set_id", "band")      # another hub in each band
@@ -146,12 +199,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = member.groupBy("band", "root").agg(F.count("*").alias("n"))
     largest = (groups.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("k"),
                                           F.sum("n").alias("size"))
-               .where("k > 1 and size > 2").select("band", F.col("most.root").alias("main")))
-    member = stored(member.join(largest, "band"), "groups")
-    others = member.where("root != main").select("band", F.col("set_id").alias("x"), F.col("root").alias("x_root"))
-    rest = (others.join(member, "band")
-            .where("x_root != root and x != hub and set_id != hub and (root = main or x < set_id)")
-            .select(*pair("x", "set_id")).distinct())
+               .where("k > 1 and size > 2")
+               .select("band", F.col("most.root").alias("main"), F.ceil(F.col("size") / CHUNK).alias("chunks")))
+    sketches = rows.where("set_id is not null").join(chosen, "set_id").where(
+        F.col("doc_id").eqNullSafe(F.col("rep_id")) & (F.col("text_hash") == F.col("rep_hash"))).select("set_id", "bands", "sketch")
+    member = stored(member.join(largest, "band").join(sketches, "set_id").select(
+        "band", "main", F.pmod(F.xxhash64("set_id"), "chunks").alias("chunk"),
+        F.struct("set_id", "root", (F.col("set_id") == F.col("hub")).alias("is_hub"), "bands", "sketch").alias("m")), "members")
+
+    def blocks(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("band", "main", "chunk").agg(F.collect_list("m").alias(name)).drop("chunk")
+
+    rest = (blocks(member.where("m.root != main"), "others").join(blocks(member, "members").drop("main"), "band")
+            .mapInArrow(_possible(percent), "a long, b long").distinct())
     more = stored(_confirmed(rest, sets, percent), "links")
     if more.head(1):
         roots = connected_components(links.unionByName(more))
