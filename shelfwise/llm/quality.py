@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shelfwise.llm.segments import SLICE_BYTES
 from shelfwise.llm.shingles import text_slices, word_hashes
 
 TRAINING_DOCUMENTS = 6_000       # at most so many labelled documents are learned from
+SLICE_BYTES = 2 << 20            # of texts scored at a time; features take some 60 times as much memory
 _UPPER, _LETTER, _DIGIT, _MARK, _SYMBOL = range(5)
 #: Upper bounds of the classes into which each feature of a line falls.
 BINS = {
