@@ -5,6 +5,6 @@ SELECT pos.store_id, store_size_category, pos.product_id, CAST(quantity AS BIGIN
   CASE WHEN quantity < min_stock_level THEN 'CRITICAL' WHEN quantity < reorder_level THEN 'LOW'
        WHEN quantity > 3 * reorder_level THEN 'EXCESS' ELSE 'OK' END AS stock_status,
   (CAST(quantity * (CAST(round(unit_price * 100) AS BIGINT) - CAST(round(cost_price * 100) AS BIGINT)) AS DOUBLE) / 100) AS margin_tied_up
-FROM pos JOIN stores st ON st.store_id = pos.store_id JOIN products p ON p.product_id = pos.product_id
+FROM pos JOIN (SELECT store_id, max(store_size_category) AS store_size_category FROM stores GROUP BY store_id) st ON st.store_id = pos.store_id JOIN products p ON p.product_id = pos.product_id
 LEFT JOIN so ON so.store_id = pos.store_id AND so.product_id = pos.product_id
 WHERE pos.product_id IN ('PRD0075', 'PRD0077', 'PRD0157', 'PRD0159')

@@ -11,6 +11,7 @@ from shelfwise.functions import month_text, pence, pounds, ratio, sum_pence, yea
 from shelfwise.functions.ordering import running_total_desc
 from shelfwise.model import AS_OF, PREMIUM
 from shelfwise.retail import Retail, report
+from shelfwise.sources.parts import read_parts, replace_parts, stored_parts
 from shelfwise.sources.tables import new_run_dir, shared_dir
 
 
@@ -81,11 +82,13 @@ def monthly_product_sales(r: Retail, product_ids=PREMIUM) -> DataFrame:
     monthly = (sales.groupBy("store_id", "product_id",
                              month_text(F.col("sale_day")).alias("year_month"))
                .agg(F.sum("quantity_sold").alias("units")))
-    keys = ["store_id", "store_name", "store_size_category", "product_id", "product_name",
-            "year_month"]
+    names = ["store_name", "store_size_category", "product_name"]
     return (monthly.join(r.stores, "store_id")
             .join(r.products.select("product_id", "product_name"), "product_id")
-            .groupBy(*keys).agg(F.sum("units").alias("units_sold"))
+            .groupBy("store_id", "product_id", "year_month")
+            .agg(F.sum("units").alias("units_sold"), *[F.max(c).alias(c) for c in names])
+            .select("store_id", "store_name", "store_size_category", "product_id", "product_name",
+                    "year_month", "units_sold")
             .orderBy("product_name", "store_name", "year_month"))
 
 
@@ -138,14 +141,17 @@ def daily_store_product_sales(r: Retail, target: str | None = None,
                               months: list[str] | None = None) -> DataFrame:
     """Build the daily sales fact and write it partitioned by sale month
     (``sale_month=YYYY-MM``). With ``months``, only those months are rebuilt and
-    only their partitions are replaced. Returns the written table."""
+    only their partitions are replaced; without, every month is. A rebuilt month
+    that has no sales any more is empty afterwards. Returns the written table."""
     target = target or new_run_dir(r.spark, "daily-store-product-sales")
     fact = daily_sales(r).withColumn("sale_month", month_text(F.col("sale_date")))
     if months is not None:
         fact = fact.where(F.col("sale_month").isin(list(months)))
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sale_month").parquet(target))
-    return r.spark.read.parquet(target).drop("sale_month")
+        rebuilt = r.spark.createDataFrame([(m,) for m in months], "sale_month string")
+    else:
+        rebuilt = stored_parts(r.spark, target, "sale_month")
+    replace_parts(fact, target, "sale_month", rebuilt, new_run_dir(r.spark, "staging"))
+    return read_parts(r.spark, target).drop("sale_month")
 
 
 @report

@@ -50,7 +50,7 @@ def _nearest(centres: list[list[float]]):
 
 
 @report
-def store_tier_segmentation(r: Retail, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def store_tier_segmentation(r: Retail, k: int = 4, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """Group stores into k segments by their standardised sales profile.
 
     k-means (Spark ML) seeds the segments; Lloyd rounds then run until no store
@@ -75,6 +75,8 @@ def store_tier_segmentation(r: Retail, k: int = 4, seed: int = 7, max_rounds: in
         seg = moved.select("store_id", *FEATURES, F.col("next").alias("segment"))
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"stores still change segment after {max_rounds} rounds")
     tiers = r.stores.groupBy("store_id").agg(F.max("store_size_category").alias("store_size_category"))
     return (seg.join(tiers, "store_id", "left")
             .select("store_id", "store_size_category", "segment"))

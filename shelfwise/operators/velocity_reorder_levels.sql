@@ -5,5 +5,5 @@ SELECT pos.store_id, store_size_category, pos.product_id, CAST(coalesce(u, 0) AS
   CAST(reorder_level AS BIGINT) AS reorder_level,
   CAST(greatest(1, ceil(coalesce(u, 0) * 2 / 12)) AS BIGINT) AS proposed_reorder_level,
   CAST(greatest(1, ceil(coalesce(u, 0) * 2 / 12)) - reorder_level AS BIGINT) AS change
-FROM pos JOIN stores st ON st.store_id = pos.store_id
+FROM pos JOIN (SELECT store_id, max(store_size_category) AS store_size_category FROM stores GROUP BY store_id) st ON st.store_id = pos.store_id
 LEFT JOIN v ON v.store_id = pos.store_id AND v.product_id = pos.product_id

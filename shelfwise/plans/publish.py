@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from shelfwise.retail import REPORTS, Retail
@@ -29,27 +31,47 @@ def publish_reports(source, path: str | None = None, /, output: str | None = Non
                     names=None, fmt: str = "parquet") -> DataFrame:
     """Compute each named report and write it as ``output/{name}``, replacing
     any earlier version whole. Each report is first written to a staging
-    folder made for this run; only when that succeeds is the published table
-    replaced from it, so a failing report leaves its previous table untouched
-    and fails the job. The cleaned views all reports share are computed once
+    folder made for this run, and the finished folder is then renamed into
+    place, so a failure at any point leaves a whole table. The version before
+    moves to ``output/_replaced/<run>``, which is the caller's to keep or clear. The cleaned views all reports share are computed once
     into the staging folder first. Returns one row per report with the rows
     written."""
     r = source if isinstance(source, Retail) else Retail.load(source, path)
     spark = r.spark
     output = (output or new_run_dir(spark, "reports")).rstrip("/")
-    staging = new_run_dir(spark, "reports-staging")
+    run = uuid.uuid4().hex[:12]
+    staging = f"{output}/_staging-{run}"
     r = r.materialized(f"{staging}/_views")
     counts = []
     for name in names or DEFAULT_REPORTS:
         staged = f"{staging}/{name}"
         REPORTS[name](r).write.format(fmt).save(staged)
-        table = spark.read.format(fmt).load(staged)
-        table.write.mode("overwrite").format(fmt).save(f"{output}/{name}")
+        _swap_in(spark, staged, f"{output}/{name}", f"{output}/_replaced/{run}/{name}")
         counts.append((name, spark.read.format(fmt).load(f"{output}/{name}").count()))
     _remove_own_folder(spark, staging)
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+def _swap_in(spark, new: str, place: str, aside: str) -> None:
+    """Rename the folder ``new`` to ``place``; what stood there moves to ``aside``,
+    and back if the new folder can't take its place."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(place).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    had = fs.exists(path(place))
+    if had:
+        fs.mkdirs(path(aside).getParent())
+        if not fs.rename(path(place), path(aside)):
+            raise OSError(f"can't set aside {place}")
+    done = False
+    try:
+        done = fs.rename(path(new), path(place))
+    finally:
+        if had and not done:
+            fs.rename(path(aside), path(place))
+    if not done:
+        raise OSError(f"can't put a new table at {place}")
+
+
 def _remove_own_folder(spark, folder: str) -> None:
     """Delete a staging folder this module created in the same run."""
     jvm = spark.sparkContext._jvm

@@ -113,6 +113,11 @@ class Retail:
             rows = rows.where(condition)
         return one_row_per(rows, "inventory_id")
 
+    def store_tiers(self) -> DataFrame:
+        """One row per store_id with its size category, however often the store is listed."""
+        return (self.stores.groupBy("store_id")
+                .agg(F.max("store_size_category").alias("store_size_category")))
+
     def positions(self) -> DataFrame:
         """One row per store and product: quantity summed, thresholds at their
         largest, earliest expiry and the number of inventory rows.

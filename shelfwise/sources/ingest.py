@@ -17,34 +17,27 @@ from shelfwise.functions import day, month_text
 from shelfwise.model import RAW_SCHEMAS
 from shelfwise.operators.quality import current_shipment_rows
 from shelfwise.retail import Retail, latest_rows
+from shelfwise.sources.parts import has_parts, read_parts, replace_parts
 from shelfwise.sources.tables import new_run_dir
 from shelfwise.streaming.common import read_feed, run_until_caught_up
 
 PART = "part_month"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str, order_col: str,
                  month_of: Column, staging: str) -> None:
     """Merge ``batch`` into the table at ``target``: per key, the row with the
-    latest ``order_col`` wins, whichever batch brought it."""
+    latest ``order_col`` wins, whichever batch brought it. A month whose last row
+    moves to another month becomes empty."""
     batch = batch.withColumn(PART, F.coalesce(month_of, F.lit("none")))
-    if not _exists(spark, target):
-        latest_rows(batch, key, order_col).write.partitionBy(PART).parquet(target)
-        return
-    stored = spark.read.parquet(target)
-    moved = stored.join(batch.select(key).distinct(), key, "left_semi").select(PART)
-    months = batch.select(PART).union(moved).distinct()
-    current = stored.join(F.broadcast(months), PART, "left_semi")
-    merged = latest_rows(current.unionByName(batch), key, order_col)
-    merged.write.mode("overwrite").partitionBy(PART).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(target))
+    months = batch.select(PART)
+    merged = batch
+    if has_parts(spark, target, PART):
+        stored = read_parts(spark, target).withColumn(PART, F.col(PART).cast("string"))
+        moved = stored.join(batch.select(key).distinct(), key, "left_semi").select(PART)
+        months = months.union(moved).distinct()
+        merged = stored.join(months, PART, "left_semi").unionByName(batch)
+    replace_parts(latest_rows(merged, key, order_col), target, PART, months, staging)
 
 
 def validated_sales(batch: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -84,7 +77,7 @@ def ingest_sales_increment(spark: SparkSession, landing: str, tables: str, targe
 
     feed = read_feed(spark, landing, "store_sales", files_per_batch)
     run_until_caught_up(feed.writeStream.foreachBatch(load), checkpoint)
-    return spark.read.parquet(target).select(*[c for c, _ in RAW_SCHEMAS["store_sales"]])
+    return read_parts(spark, target).select(*[c for c, _ in RAW_SCHEMAS["store_sales"]])
 
 
 def apply_shipment_updates(spark: SparkSession, updates: DataFrame, target: str,
@@ -94,7 +87,7 @@ def apply_shipment_updates(spark: SparkSession, updates: DataFrame, target: str,
     latest status_updated_at, status normalised and dates parsed."""
     merge_latest(spark, current_shipment_rows(updates), target, "shipment_id",
                  "status_updated_at", month_text(F.col("shipment_date")), staging)
-    return spark.read.parquet(target).select(*[c for c, _ in RAW_SCHEMAS["shipments"]])
+    return read_parts(spark, target).select(*[c for c, _ in RAW_SCHEMAS["shipments"]])
 
 
 def merge_shipment_updates(source, path: str | None = None, /, target: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import day
 from shelfwise.model import DATE_COLUMNS, RAW_SCHEMAS, TABLE_NAMES, raw_schema
+from shelfwise.sources.parts import path_exists
 
 
 def table_path(path: str, name: str, fmt: str = "parquet") -> str:
@@ -23,6 +24,9 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     and a missing column fails the read with an analysis error.
     """
     location = table_path(path, name, fmt)
+    folder = location.removesuffix(f".{fmt}")
+    if not path_exists(spark, location) and path_exists(spark, folder):
+        location = folder                # as write_retail_tables names them
     if fmt == "csv":
         # Dates stay text and are parsed by the reports; the header names the columns.
         df = spark.read.options(header=True, mode="PERMISSIVE").csv(location)

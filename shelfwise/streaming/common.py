@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.model import raw_schema
+from shelfwise.sources.parts import path_exists
 
 
 def read_feed(spark: SparkSession, source: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -40,8 +41,9 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 
 
 def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """All batch folders written so far (empty if none)."""
-    try:
-        return spark.read.parquet(output)
-    except Exception:
+    """All batch folders written so far; empty only where the output folder does
+    not exist yet. Any other failure to read is raised, as taking it for an
+    empty history would count rows again."""
+    if not path_exists(spark, output):
         return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.read.parquet(output)

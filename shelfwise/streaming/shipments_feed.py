@@ -1,116 +1,52 @@
-"""Streaming alerts over the shipment status log, read in status_updated_at order."""
+"""Alerts for shipments that are not received in time, from the status log as a stream.
 
-from __future__ import annotations
+Each micro-batch is reduced to one row per shipment and written to its own
+folder. The alerts are an aggregation over these rows, so a status that reaches
+the log late counts in full, and a batch that runs again changes nothing.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.functions import day
 from shelfwise.model import AS_OF
-from shelfwise.streaming.common import read_batches, read_feed, run_until_caught_up
-
-_DAY_MS = 86_400_000
-_RECORD = ("kind string, shipment_id string, warehouse_id string, store_id string, "
-           "product_id string, shipment_date date, first_close timestamp, latest timestamp")
-_STATE = ("warehouse_id string, store_id string, product_id string, shipment_date date, "
-          "first_close_ms long, latest_ms long, alerted boolean")
-
-
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+from shelfwise.streaming.common import batch_writer, read_batches, read_feed, run_until_caught_up
 
+_NEWEST = ["warehouse_id", "store_id", "product_id", "shipment_date"]
+_SCHEMA = ("shipment_id string, newest struct<status_updated_at: timestamp, warehouse_id: string, "
+           "store_id: string, product_id: string, shipment_date: date>, closed_at timestamp")
 
-def _watch_shipment(after_days: int):
-    def watch(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (shipment_id,) = key
-        s = list(state.get) if state.exists else [None, None, None, None, None, None, False]
-        out = []
 
-        def record(kind):
-            out.append({"kind": kind, "shipment_id": shipment_id, "warehouse_id": s[0],
-                        "store_id": s[1], "product_id": s[2], "shipment_date": s[3],
-                        "first_close": None if s[4] is None else pd.Timestamp(s[4], unit="ms"),
-                        "latest": None if s[5] is None else pd.Timestamp(s[5], unit="ms")})
-
-        if state.hasTimedOut:
-            # Event time passed the alert date with no closing row.
-            if s[4] is None and not s[6]:
-                s[6] = True
-                record("alert")
-            state.update(tuple(s))
-        else:
-            rows = pd.concat(list(batches)).sort_values("ts_ms", kind="stable")
-            latest = rows.iloc[-1]
-            if s[5] is None or int(latest["ts_ms"]) >= s[5]:
-                s[0], s[1], s[2] = latest["warehouse_id"], latest["store_id"], latest["product_id"]
-                s[3], s[5] = latest["shipped"], int(latest["ts_ms"])
-            closes = rows[rows["closing"]]
-            newly_closed = False
-            if len(closes) and (s[4] is None or int(closes["ts_ms"].min()) < s[4]):
-                newly_closed = s[4] is None
-                s[4] = int(closes["ts_ms"].min())
-            due = None if pd.isna(s[3]) else pd.Timestamp(s[3]) + pd.Timedelta(days=after_days)
-            if s[4] is not None and due is not None and not s[6]:
-                if pd.Timestamp(s[4], unit="ms").normalize() > due:
-                    s[6] = True
-                    record("alert")
-            elif s[6] and newly_closed:
-                record("closed")
-            record("track")
-            state.update(tuple(s))
-            if s[4] is None and due is not None and not s[6]:
-                state.setTimeoutTimestamp(_ms(due + pd.Timedelta(days=1)))
-        if out:
-            yield pd.DataFrame(out)
-
-    return watch
+def shipment_changes(log: DataFrame) -> DataFrame:
+    """Per shipment: its newest row's ids and date, and when it was first closed
+    (Received, Partially Received or Cancelled)."""
+    closing = F.lower(F.trim("shipment_status")).isin("received", "partially received", "cancelled")
+    return (log.withColumn("shipment_date", day("shipment_date"))
+            .groupBy("shipment_id")
+            .agg(F.max(F.struct("status_updated_at", *_NEWEST)).alias("newest"),
+                 F.min(F.when(closing, F.col("status_updated_at"))).alias("closed_at")))
 
 
 def stream_open_shipment_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
                                 after_days: int = 14, end_date: str = AS_OF,
                                 files_per_batch: int = 1) -> DataFrame:
-    """Raise an alert for each shipment still not received ``after_days``
-    after it was sent.
-
-    State per shipment_id holds its latest ids, its date and its first closing
-    (Received, Partially Received or Cancelled) time. An alert is emitted once:
-    when a closing row shows it closed late, or when event time passes the due
-    date with no closing row; a later closing of an alerted shipment is
-    recorded too. Every change is also written as a tracking record, from which
-    the final table is read as of ``end_date``."""
-    status = F.lower(F.trim("shipment_status"))
-    feed = (read_feed(spark, source, "shipments", files_per_batch)
-            .withWatermark("status_updated_at", "1 day")
-            .select("shipment_id", "warehouse_id", "store_id", "product_id", "status_updated_at",
-                    F.unix_millis("status_updated_at").alias("ts_ms"),
-                    day("shipment_date").alias("shipped"),
-                    F.coalesce(status.isin("received", "partially received", "cancelled"),
-                               F.lit(False)).alias("closing")))
-    records = feed.groupBy("shipment_id").applyInPandasWithState(
-        _watch_shipment(after_days), _RECORD, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    run_until_caught_up(records.writeStream.foreachBatch(write), checkpoint)
+    """Raise an alert for each shipment still not received ``after_days`` after
+    it was sent. Returns the alerts as of ``end_date``, as
+    ``shipment_alerts_table`` reads them at any time."""
+    feed = read_feed(spark, source, "shipments", files_per_batch)
+    write = batch_writer(output, lambda batch, _: shipment_changes(batch))
+    run_until_caught_up(feed.writeStream.foreachBatch(write), checkpoint)
     return shipment_alerts_table(spark, output, after_days, end_date)
 
 
 def shipment_alerts_table(spark: SparkSession, output: str, after_days: int = 14,
                           end_date: str = AS_OF) -> DataFrame:
-    """Alerted shipments as of the end date, from the latest tracking record of
-    each shipment."""
-    track = read_batches(spark, output, _RECORD).where(F.col("kind") == "track")
-    w = Window.partitionBy("shipment_id").orderBy(F.desc("batch_id"), F.desc("latest"))
-    latest = track.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    due = F.date_add("shipment_date", after_days)
-    closed_day = F.to_date(F.col("first_close"))
-    alerted = F.col("shipment_date").isNotNull() & F.when(
-        F.col("first_close").isNull(), due < F.lit(end_date).cast("date")).otherwise(due < closed_day)
-    return (latest.where(alerted)
-            .select("shipment_id", "warehouse_id", "store_id", "product_id", "shipment_date",
-                    due.alias("alert_date"), F.col("first_close").alias("closed_at")))
+    """Shipments that were closed after their alert date, or not by the end date."""
+    latest = (read_batches(spark, output, _SCHEMA).groupBy("shipment_id")
+              .agg(F.max("newest").alias("newest"), F.min("closed_at").alias("closed_at")))
+    due = F.date_add("newest.shipment_date", after_days)
+    late = due < F.coalesce(F.to_date("closed_at"), F.lit(end_date).cast("date"))
+    return latest.where(late).select("shipment_id", *[f"newest.{c}" for c in _NEWEST],
+                                     due.alias("alert_date"), "closed_at")
