@@ -28,9 +28,9 @@ from shelfwise.llm.storage import stored
 # 32 bands of 4 coordinates miss a pair of similarity 0.8 with a chance of 5e-8.
 BANDS, ROWS = 32, 4
 # Sketches have more coordinates than the bands use, for close estimates: their standard
-# error at similarity 0.8 is 0.02, and pairs four errors below the threshold are ruled out.
+# error at similarity 0.8 is 0.018, and pairs four errors below the threshold are ruled out.
 # Of links exactly at the threshold that loses 3 in 100,000, of all others next to none.
-SKETCH = 384
+SKETCH = 512
 ERRORS = 4
 CHUNK = 256                      # members of a bucket in a block, about
 
