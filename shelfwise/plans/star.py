@@ -2,9 +2,9 @@
 
 The mapping uses integer arithmetic only (no hashing or randomness), so it is
 deterministic and any engine can reproduce it. It keeps the named ids, dates
-and thresholds the reports default to usable: stores ST001-ST013 from the
-first 13 nations, warehouses WH001-WH006 from the first six suppliers, one
-product per part, sales from line items and shipments from first line items.
+and thresholds the reports default to usable: a store for each nation, a
+warehouse for each supplier, one product per part, sales from line items and
+shipments from first line items. Nation and supplier keys count up from 0.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ CATEGORY_OF_TYPE = {
     "MEDIUM": ("CAT03", "Fragrance"), "PROMO": ("CAT04", "Makeup"),
     "SMALL": ("CAT05", "Haircare"), "STANDARD": ("CAT06", "Bodycare"),
 }
-STORES, WAREHOUSES = 13, 6
+WAREHOUSES_PER_PRODUCT = 6
 
 
 def _tier(n):
@@ -43,17 +43,19 @@ def derive_retail(spark: SparkSession, path: str) -> Retail:
     cat_name = F.create_map(*[F.lit(x) for k, v in CATEGORY_OF_TYPE.items() for x in (k, v[1])])
     type_prefix = F.split("p_type", " ")[0]
 
-    stores = (nation.where(F.col("n_nationkey") < STORES)
+    n_stores, n_warehouses = nation.count(), supplier.count()
+
+    stores = (nation
               .join(region, F.col("n_regionkey") == F.col("r_regionkey"))
               .select(F.format_string("ST%03d", F.col("n_nationkey") + 1).alias("store_id"),
                       F.concat(F.lit("Store "), "n_name").alias("store_name"),
                       F.col("n_name").alias("city"), F.col("r_name").alias("region"),
                       _tier(F.col("n_nationkey")).alias("store_size_category")))
-    warehouses = (supplier.where(F.col("s_suppkey") < WAREHOUSES)
-                  .join(nation, F.col("s_nationkey") == F.col("n_nationkey"))
+    warehouses = (supplier
+                  .join(nation, F.col("s_nationkey") == F.col("n_nationkey"), "left")
                   .select(F.format_string("WH%03d", F.col("s_suppkey") + 1).alias("warehouse_id"),
                           F.col("s_name").alias("warehouse_name"), F.col("n_name").alias("location"),
-                          (F.lit(100000) * (F.col("s_suppkey") + 1)).alias("capacity_units")))
+                          (F.lit(100000) * (F.col("s_suppkey") % 6 + 1)).alias("capacity_units")))
     brands = (part.select("p_brand").distinct()
               .select(F.format_string("BR%03d", F.split("p_brand", "#")[1].cast("int"))
                       .alias("brand_id"), F.col("p_brand").alias("brand_name")))
@@ -77,8 +79,9 @@ def derive_retail(spark: SparkSession, path: str) -> Retail:
 
     d = F.datediff(F.to_date("l_shipdate"), F.lit("1995-01-01").cast("date"))
     line = F.concat_ws("-", "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", d.cast("string"))
-    n_sale = F.col("l_orderkey") % 16
-    n_sale = F.when(n_sale >= STORES, 0).otherwise(n_sale)
+    # The first store takes four shares of the orders, every other store one.
+    n_sale = F.col("l_orderkey") % (n_stores + 3)
+    n_sale = F.when(n_sale >= n_stores, 0).otherwise(n_sale)
     units = 1 + F.col("l_quantity").cast("long") % 5
     pct = 3 * F.round(F.col("l_discount") * 100).cast("long")
     sp = F.floor(F.col("pc") * (100 - pct) / 100)
@@ -92,29 +95,29 @@ def derive_retail(spark: SparkSession, path: str) -> Retail:
                       (sp * units * 0.01).alias("total_amount"), (pct * 0.01).alias("discount"),
                       F.lit("2026-03-26 00:00:00").cast("timestamp").alias("recorded_at"))
 
-    store_idx = stores.select("store_id", "store_size_category",
-                              (F.substring("store_id", 3, 3).cast("int") - 1).alias("n"))
-    cap = (F.when(F.col("store_size_category") == "Flagship", 60)
-           .when(F.col("store_size_category") == "Boutique", 300).otherwise(120))
+    store_id = F.format_string("ST%03d", F.col("n") + 1)
+    tier = _tier(F.col("n"))
+    cap = F.when(tier == "Flagship", 60).when(tier == "Boutique", 300).otherwise(120)
     rl = 20 + F.col("p_size") % 21
     as_of = F.lit("2026-03-26").cast("date")
     expiry = F.when(~F.col("is_tool"), F.date_format(
         F.date_add(as_of, ((13 * k + 29 * F.col("n")) % 400 - 40).cast("int")), "yyyy-MM-dd"))
-    # Every store and part with (k + n) % 11 != 0: each part row is expanded
-    # over the fixed store indices and joined to its store by index.
-    inventory = (prods.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(STORES - 1))))
-                 .where((k + F.col("n")) % 11 != 0)
-                 .join(F.broadcast(store_idx), "n")
-                 .select(F.concat_ws("-", "store_id", "product_id").alias("inventory_id"),
-                         "store_id", "product_id", ((37 * k + 11 * F.col("n")) % cap).alias("quantity"),
+    # Every store (one per nation) and part with (k + n) % 11 != 0.
+    inventory = (prods.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(max(n_stores, 1) - 1))))
+                 .where(((k + F.col("n")) % 11 != 0) & (F.col("n") < n_stores))
+                 .select(F.concat_ws("-", store_id, "product_id").alias("inventory_id"),
+                         store_id.alias("store_id"), "product_id", ((37 * k + 11 * F.col("n")) % cap).alias("quantity"),
                          rl.alias("reorder_level"), F.floor(rl / 2).alias("min_stock_level"),
                          expiry.alias("expiry_date"), F.lit("2026-03-26").alias("last_updated")))
-    wh_idx = warehouses.select("warehouse_id", (F.substring("warehouse_id", 3, 3).cast("int") - 1)
-                               .alias("w"))
-    wh_inventory = (prods.withColumn("w", F.explode(F.sequence(F.lit(0), F.lit(WAREHOUSES - 1))))
-                    .join(F.broadcast(wh_idx), "w")
-                    .select(F.concat_ws("-", "warehouse_id", "product_id")
-                            .alias("warehouse_inventory_id"), "warehouse_id", "product_id",
+    # A few neighbouring warehouses stock each part, so stock grows with the
+    # parts and not with parts times suppliers.
+    among = max(n_warehouses, 1)
+    near = F.sequence(F.lit(0), F.lit(min(WAREHOUSES_PER_PRODUCT, among) - 1))
+    warehouse_id = F.format_string("WH%03d", F.col("w") + 1)
+    wh_inventory = (prods.withColumn("i", F.explode(near)).withColumn("w", (k + F.col("i")) % among)
+                    .where(F.col("w") < n_warehouses)
+                    .select(F.concat_ws("-", warehouse_id, "product_id")
+                            .alias("warehouse_inventory_id"), warehouse_id.alias("warehouse_id"), "product_id",
                             ((53 * k + 101 * F.col("w")) % 1200).alias("quantity_on_hand"),
                             F.lit("2026-03-26").alias("last_updated")))
     status = (F.when((F.col("l_returnflag") == "N") & (F.col("l_linestatus") == "O"), "In Transit")
@@ -125,9 +128,9 @@ def derive_retail(spark: SparkSession, path: str) -> Retail:
                       F.date_add(shipped, (1 + F.col("l_suppkey") % 7).cast("int")))
     shipments = (li.where(F.col("l_linenumber") == 1)
                  .select(F.concat(F.lit("SH-"), line).alias("shipment_id"),
-                         F.format_string("WH%03d", F.col("l_suppkey") % WAREHOUSES + 1)
-                         .alias("warehouse_id"),
-                         F.format_string("ST%03d", F.col("l_orderkey") % STORES + 1).alias("store_id"),
+                         F.format_string("WH%03d", F.col("l_suppkey") + 1).alias("warehouse_id"),
+                         F.format_string("ST%03d", F.col("l_orderkey") % max(n_stores, 1) + 1)
+                         .alias("store_id"),
                          "product_id", F.col("l_quantity").cast("long").alias("quantity"),
                          F.date_format(shipped, "yyyy-MM-dd").alias("shipment_date"),
                          F.date_format(received, "yyyy-MM-dd").alias("received_date"),

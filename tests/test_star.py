@@ -17,22 +17,33 @@ def star(spark, data_dir):
     return derive_retail(spark, os.path.join(data_dir, "sf0.001"))
 
 
+def test_every_nation_and_supplier_takes_part(spark, data_dir, star):
+    count = lambda t: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{t}.parquet")).count()
+    stores, warehouses = star.stores.select("store_id"), star.warehouses.select("warehouse_id")
+    assert stores.distinct().count() == count("nation") and warehouses.distinct().count() == count("supplier")
+    for facts in (star.store_sales, star.store_inventory, star.shipments):
+        assert facts.select("store_id").distinct().exceptAll(stores).count() == 0
+    assert star.store_sales.select("store_id").distinct().count() == count("nation")
+    for facts in (star.warehouse_inventory, star.shipments):
+        assert facts.select("warehouse_id").distinct().exceptAll(warehouses).count() == 0
+
+
 def test_population_sizes(star):
     inv = star.inventory()
     assert star.store_sales.count() == 6000
-    assert inv.count() == 2363
+    assert inv.count() == 4545
     assert star.warehouse_inventory.count() == 1200
     assert star.shipments.count() == 874
-    assert REPORTS["below_minimum_stock"](star).count() == 237
-    assert REPORTS["overstock_positions"](star).count() == 933
-    assert REPORTS["near_expiry_stock"](star).count() == 690
-    assert REPORTS["product_stock_status"](star).count() == 47
-    assert REPORTS["expiry_write_off"](star).count() == 159
+    assert REPORTS["below_minimum_stock"](star).count() == 486
+    assert REPORTS["overstock_positions"](star).count() == 1531
+    assert REPORTS["near_expiry_stock"](star).count() == 1297
+    assert REPORTS["product_stock_status"](star).count() == 91
+    assert REPORTS["expiry_write_off"](star).count() == 306
     assert REPORTS["store_shortage_status"](star).count() == 8
-    assert REPORTS["warehouse_cover_for_shortages"](star, limit=10**6).count() == 47
-    assert REPORTS["open_shipments"](star).count() == 10
-    assert REPORTS["repeat_discounts"](star).count() == 377
-    assert REPORTS["dead_stock"](star).count() == 160
+    assert REPORTS["warehouse_cover_for_shortages"](star, limit=10**6).count() == 30
+    assert REPORTS["open_shipments"](star).count() == 1
+    assert REPORTS["repeat_discounts"](star).count() == 190
+    assert REPORTS["dead_stock"](star).count() == 66
     assert REPORTS["ghost_shipments"](star).count() == 150
     sold = star.sales().where(F.col("product_id").isin("PRD0075", "PRD0077", "PRD0157", "PRD0159"))
     assert sold.join(star.stores, "store_id").count() == 119
