@@ -26,6 +26,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "low")).distinct()
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every component is a star: no upper end has two lower ends or is one itself."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("n")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("n")))
+    found = ends.groupBy("node").agg(F.sum("n").alias("up"), F.min("n").alias("least"))
+    return not found.where("up > 1 or (up = 1 and least = 0)").head(1)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node that is not itself the least of its component.
 
@@ -36,13 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     one place. An empty table of links gives an empty result.
     """
     a, b = links.columns
-    links = stored(links.where(F.col(a) != F.col(b))
-                   .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
-    state = None
+    links = (links.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
     while True:
-        seen = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")),
-                         F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        state = seen
         links = stored(_small_star(_large_star(links)), "links")
+        if _is_settled(links):
+            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
