@@ -105,9 +105,11 @@ def _compare(threshold: float):
                 group = _local_groups(linked)
                 ids = np.concatenate([ids_a, ids_b])
                 links = np.concatenate([linked @ n_b, np.zeros(len(ids_b), np.int64) if same else linked.T @ n_a])
-                some = (links > 0) | (group != np.arange(len(ids)))
+                least = ids.copy()                   # of each group, held at the place of its first member
+                np.minimum.at(least, group, ids)
+                some = links > 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[some]), pa.array(links[some]), pa.array(ids[group[some]])],
+                    [pa.array(ids[some]), pa.array(links[some]), pa.array(least[group[some]])],
                     ["vec_id", "links", "other"])
     return run
 
