@@ -1,7 +1,7 @@
 """Shared column expressions."""
 
 from shelfwise.functions.columns import (day, month_text, pence, pounds, ratio, round_half_up,
-                                         stock_label, sum_pence, year_range)
+                                         stock_label, sum_pence, year_days)
 
 __all__ = ["day", "month_text", "pence", "pounds", "ratio", "round_half_up", "stock_label",
-           "sum_pence", "year_range"]
+           "sum_pence", "year_days"]

@@ -66,11 +66,9 @@ def stock_label(quantity: Column, min_level: Column, reorder_level: Column,
             .otherwise("OK"))
 
 
-def year_range(date_col: Column, year: int) -> Column:
-    """A date inside the calendar year, written as a range so it can be pushed
-    down to storage when the date column is stored."""
-    return date_col.between(F.lit(f"{year}-01-01").cast("date"),
-                            F.lit(f"{year}-12-31").cast("date"))
+def year_days(year: int) -> tuple[Column, Column]:
+    """The first and the last day of a calendar year."""
+    return F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-31").cast("date")
 
 
 def month_text(date_col: Column) -> Column:

@@ -69,3 +69,6 @@ COMPARED_STORES = ("ST001", "ST003", "ST006", "ST007", "ST008")
 SHIPMENT_STATUSES = ("Received", "In Transit", "Partially Received", "Cancelled")
 # Store size tiers.
 TIERS = ("Flagship", "Large", "Standard", "Boutique")
+
+#: The column by which tables merged by month are partitioned.
+MONTH_PART = "part_month"

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import month_text, pence, pounds, ratio, sum_pence, year_range
+from shelfwise.functions import month_text, pence, pounds, ratio, sum_pence, year_days
 from shelfwise.functions.ordering import running_total_desc
 from shelfwise.model import AS_OF, PREMIUM
 from shelfwise.retail import Retail, report
@@ -107,7 +107,7 @@ def monthly_store_category_sales(r: Retail) -> DataFrame:
 
 def year_units(r: Retail, year: int) -> DataFrame:
     """Units sold per store and product with a sale date in the year."""
-    return (r.sales().where(year_range(F.col("sale_day"), year))
+    return (r.sales(*year_days(year))
             .groupBy("store_id", "product_id")
             .agg(F.sum("quantity_sold").alias("units_year")))
 
@@ -301,8 +301,8 @@ def product_store_coverage(r: Retail, year: int = 2025) -> DataFrame:
     the year, and stores that stock it without selling it."""
     stocking = (r.positions().where(F.col("quantity") > 0)
                 .select("store_id", "product_id", F.lit(True).alias("stocks")))
-    selling = (r.sales().where(year_range(F.col("sale_day"), year)
-                               & (F.col("quantity_sold") > 0) & F.col("store_id").isNotNull())
+    selling = (r.sales(*year_days(year))
+               .where((F.col("quantity_sold") > 0) & F.col("store_id").isNotNull())
                .select("store_id", "product_id").distinct().withColumn("sells", F.lit(True)))
     # One row per store and product that stocks or sells it; both sides are
     # unique per pair, so a single outer join gives all three counts.
@@ -321,8 +321,7 @@ def product_store_coverage(r: Retail, year: int = 2025) -> DataFrame:
 def days_of_cover(r: Retail, as_of: str = AS_OF, window_days: int = 90) -> DataFrame:
     """Per position: days of demand its stock covers at the recent sales rate."""
     t0 = F.lit(as_of).cast("date")
-    recent = (r.sales().where(F.col("sale_day").between(F.date_sub(t0, window_days),
-                                                        F.date_sub(t0, 1)))
+    recent = (r.sales(F.date_sub(t0, window_days), F.date_sub(t0, 1))
               .groupBy("store_id", "product_id").agg(F.sum("quantity_sold").alias("u")))
     u = F.coalesce("u", F.lit(0))
     cover = F.when(u > 0, ratio(F.col("quantity") * window_days, u, 1))

@@ -25,8 +25,7 @@ def rebalance_positions(r: Retail, as_of: str = AS_OF, demand_days: int = 90,
     the larger of the excess line (``excess_multiple`` x reorder level) and
     its own units sold over the last ``demand_days``."""
     t0 = F.lit(as_of).cast("date")
-    recent = (r.sales().where(F.col("sale_day").between(F.date_sub(t0, demand_days),
-                                                        F.date_sub(t0, 1)))
+    recent = (r.sales(F.date_sub(t0, demand_days), F.date_sub(t0, 1))
               .groupBy("store_id", "product_id").agg(F.sum("quantity_sold").alias("recent")))
     keep = F.greatest(F.col("reorder_level") * excess_multiple,
                       F.coalesce("recent", F.lit(0)))

@@ -11,11 +11,12 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import day
-from shelfwise.model import TABLE_NAMES, raw_schema
+from shelfwise.functions import day, month_text
+from shelfwise.model import MONTH_PART, RAW_SCHEMAS, TABLE_NAMES, raw_schema
+from shelfwise.sources.parts import read_parts
 from shelfwise.sources.tables import read_table
 
 
@@ -49,6 +50,7 @@ class Retail:
         self.fmt = fmt
         self._frames = dict(frames or {})
         self._stored: dict[str, str] = {}
+        self._current_sales: str | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, fmt: str = "parquet") -> "Retail":
@@ -91,13 +93,34 @@ class Retail:
             out._stored[name] = f"{folder}/{name}"
         return out
 
+    def with_current_sales(self, folder: str) -> "Retail":
+        """A copy that reads sales from the table at ``folder``, which
+        ``merge_current_sales`` keeps up to date: one row per sale, stored by
+        month. Reports then need no de-duplication, and those over a span of
+        days read only its months."""
+        out = Retail(self.spark, dict(self._frames), self.path, self.fmt)
+        out._stored = {name: path for name, path in self._stored.items() if name != "sales"}
+        out._current_sales = folder
+        return out
+
     # Cleaned views --------------------------------------------------------
-    def sales(self) -> DataFrame:
-        """Current sales: each sale_id's latest row, with ``sale_day`` parsed."""
+    def sales(self, first: Column | None = None, last: Column | None = None) -> DataFrame:
+        """Current sales: each sale_id's latest row, with ``sale_day`` parsed;
+        only those sold from day ``first`` to day ``last`` if both are given."""
         if "sales" in self._stored:
-            return self.spark.read.parquet(self._stored["sales"])
-        return (latest_rows(self.store_sales, "sale_id", "recorded_at")
-                .withColumn("sale_day", day("sale_date")))
+            rows = self.spark.read.parquet(self._stored["sales"])
+        elif self._current_sales:
+            rows = read_parts(self.spark, self._current_sales)
+            if first is not None and last is not None:
+                rows = rows.where(F.col(MONTH_PART).between(month_text(first), month_text(last)))
+            rows = rows.select(*[F.col(c).cast(kind).alias(c) for c, kind in RAW_SCHEMAS["store_sales"]],
+                               day("sale_date").alias("sale_day"))
+        else:
+            rows = (latest_rows(self.store_sales, "sale_id", "recorded_at")
+                    .withColumn("sale_day", day("sale_date")))
+        if first is not None and last is not None:
+            rows = rows.where(F.col("sale_day").between(first, last))
+        return rows
 
     def inventory(self, condition=None) -> DataFrame:
         """Store inventory rows once per inventory_id, with ``expiry`` parsed.

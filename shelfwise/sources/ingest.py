@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import day, month_text
-from shelfwise.model import RAW_SCHEMAS
+from shelfwise.model import MONTH_PART, RAW_SCHEMAS
 from shelfwise.operators.quality import current_shipment_rows
 from shelfwise.retail import Retail, latest_rows
 from shelfwise.sources.parts import has_parts, read_parts, replace_parts
 from shelfwise.sources.tables import new_run_dir
 from shelfwise.streaming.common import read_feed, run_until_caught_up
 
-PART = "part_month"
+PART = MONTH_PART
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str, order_col: str,
@@ -80,6 +80,16 @@ def ingest_sales_increment(spark: SparkSession, landing: str, tables: str, targe
     return read_parts(spark, target).select(*[c for c, _ in RAW_SCHEMAS["store_sales"]])
 
 
+def merge_current_sales(r: Retail, target: str) -> Retail:
+    """Merge the raw sales of ``r`` into the table of current sales at ``target``
+    (built if there is none) and return ``r`` reading its sales from there.
+
+    ``r`` may hold all sales or only those that arrived since the last merge."""
+    merge_latest(r.spark, r.store_sales, target, "sale_id", "recorded_at",
+                 month_text(day("sale_date")), new_run_dir(r.spark, "staging"))
+    return r.with_current_sales(target)
+
+
 def apply_shipment_updates(spark: SparkSession, updates: DataFrame, target: str,
                            staging: str) -> DataFrame:
     """Upsert one increment of the shipment status log into the
