@@ -37,17 +37,28 @@ def spread_lines(entries: DataFrame, min_sites: int) -> DataFrame:
                   .unionByName(spread.where(near).join(exact, "line", "left_semi").select("line", "first_id")), "shared-lines")
 
 
-def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, min_chars: int = 15,
-                        most: float = 0.5) -> DataFrame:
+def copied_lines(held: DataFrame, min_sites: int) -> DataFrame:
+    """(line, _text) of shared lines that a text has because it was copied whole.
+
+    `held` has line and _text, once for each document. Several documents have
+    such a text, and fewer than `min_sites` different texts have the line.
+    """
+    texts = held.groupBy("line", "_text").agg(F.count("*").alias("copies"))
+    few = texts.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") < min_sites)
+    return stored(texts.where("copies > 1").join(few, "line", "left_semi").select("line", "_text"), "copied-lines")
+
+
+def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, min_chars: int = 15) -> DataFrame:
     """`docs` with an added n_removed, and without the lines that `min_sites` or more sites share.
 
     Lines are compared without outer blanks and letter case; those under
     `min_chars` characters always stay. A shared line stays in the document with
-    the least doc_id. Where shared lines are more than the share `most` of a
-    text, it is a copy of another document rather than a page with boilerplate,
-    and it is left whole for document deduplication. n_chars is brought up to
-    date where `docs` has it. Null texts and texts without lines pass through,
-    and a null site counts as no site.
+    the least doc_id and goes from all others, however much of their text it is.
+    Only a text that several documents have in full keeps the lines that fewer
+    than `min_sites` different texts have: copies of the text spread them, and
+    copies are left for document deduplication. n_chars is brought up to date
+    where `docs` has it. Null texts and texts without lines pass through, and a
+    null site counts as no site.
     """
     key = docs.withColumn("_text", F.xxhash64("text"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.trim(x)) >= min_chars)
@@ -55,16 +66,17 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
                          F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("line"))
     shared = spread_lines(entries.select("doc_id", "site", "line"), min_sites)
     # Only keys of shared lines are gathered for a document, and each once.
-    found = (entries.join(shared, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    held = stored(entries.drop("site").join(shared, "line"), "held-lines")
+    found = (held.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+             .join(copied_lines(held, min_sites), ["line", "_text"], "left_anti")
              .groupBy("doc_id", "_text").agg(F.collect_set("line").alias("_lines"))
              .select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "_lines"))
     joined = key.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x: (F.length(F.trim(x)) < min_chars)
-                                 | ~F.array_contains("_lines", _line_key(x))), "\n")
-    cleaned = joined.withColumn("_rest", F.when(F.col("_lines").isNotNull(), rest))
-    changed = F.coalesce(F.length("_rest") >= F.length("text") * (1 - most), F.lit(False))
-    text = F.when(changed, F.col("_rest")).otherwise(F.col("text"))
-    columns = [F.when(changed, F.length("_rest")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType).alias(c)
+    rest = F.filter(F.split("text", "\n"), lambda x: (F.length(F.trim(x)) < min_chars) | ~F.array_contains("_lines", _line_key(x)))
+    changed = F.col("_lines").isNotNull()
+    cleaned = joined.withColumn("_rest", F.when(changed, rest))
+    text = F.when(changed, F.array_join("_rest", "\n")).otherwise(F.col("text"))
+    columns = [F.when(changed, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType).alias(c)
                if c == "n_chars" else text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
-    removed = F.when(changed, F.size(F.split("text", "\n")) - F.size(F.split("_rest", "\n"))).otherwise(0)
+    removed = F.when(changed, F.size(F.split("text", "\n")) - F.size("_rest")).otherwise(0)
     return cleaned.select(*columns, removed.alias("n_removed"))

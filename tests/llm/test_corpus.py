@@ -187,6 +187,19 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert without_boilerplate(_docs(spark, rows), min_sites=13).agg(F.sum("n_removed")).first()[0] == 0
 
 
+def test_shared_lines_go_from_short_pages_and_from_copies(spark):
+    notice, article = "A long made-up notice that is most of a short page.", "An article that twelve sites copied whole."
+    rows = [(i, f"Own words {i:06}\n{notice}", "en", f"s{i % 12}") for i in range(24)]
+    rows += [(100 + i, f"{article}\n{notice}", "en", f"s{i}") for i in range(12)]
+    rows += [(200, notice, "en", "s1"), (201, f"{article}\nWith a line of its own.", "en", "s1")]
+    got = {r.doc_id: r for r in without_boilerplate(_docs(spark, rows)).collect()}
+    assert got[0].text == rows[0][1]
+    assert all((got[i].text, got[i].n_removed) == (f"Own words {i:06}", 1) for i in range(1, 24))
+    assert all((got[i].text, got[i].n_removed) == (article, 1) for i in range(100, 112))
+    assert (got[200].text, got[200].n_chars, got[200].n_removed) == ("", 0, 1)
+    assert got[201].text == "With a line of its own."
+
+
 def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     rows = [(i, "x" * 400, "en" if i < 300 else "fr", f"s{i % 3}" if i < 300 else "s9") for i in range(340)]
     out = mix_sources(_docs(spark, rows), {"lang": {"en": 1.0, "fr": 1.0}}, fraction=0.5, epochs=2)
