@@ -2,7 +2,8 @@
 
 A tree is built first, with the end tags that authors leave out. Then a walk
 over the tree writes what is visible: blocks on lines of their own, list items
-with their marks, and tables with aligned columns.
+with their marks, and tables with aligned columns. Table cells that hold blocks
+keep their lines.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ IMPLIED = {
     "body": ({"head"}, set()),
 }
 SCOPES = frozenset({"table", "td", "th", "caption", "button"})      # an open paragraph outside of these stays open
+LINE = 200                                                          # a browser wraps wider cells
 
 
 @dataclass
@@ -151,13 +153,25 @@ class Canvas:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Rows with each column as wide as its widest cell. A cell of several lines stands on one."""
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows if any(cell.strip() for cell in row)]
-    widths = [max((len(r[i]) for r in rows if i < len(r)), default=0) for i in range(max(map(len, rows), default=0))]
-    # One very wide cell doesn't widen all other rows.
-    widths = [min(w, 40) for w in widths]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in rows)
+def _table_text(rows: list[list[str]]) -> str:
+    """Rows of short cells on a line each, with aligned columns; the cells of other rows as blocks below each other.
+
+    A cell is short if it has one line of up to LINE characters. Padding to wider
+    cells would make a table's text grow with the square of its size.
+    """
+    rows = [[cell.strip("\n") if cell.strip() else "" for cell in row] for row in rows if any(cell.strip() for cell in row)]
+    short = [all("\n" not in cell and len(cell) <= LINE for cell in row) for row in rows]
+    widths: list[int] = []
+    for row in (r for r, s in zip(rows, short) if s):
+        widths.extend([0] * (len(row) - len(widths)))
+        for i, cell in enumerate(row):
+            widths[i] = max(widths[i], len(cell))
+    parts: list[str] = []
+    for i, row in enumerate(rows):
+        if i:
+            parts.append("\n" if short[i - 1] and short[i] else "\n\n")
+        parts.append("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() if short[i] else "\n\n".join(filter(None, row)))
+    return "".join(parts)
 
 
 def render(root: Node) -> str:
@@ -209,7 +223,7 @@ def render(root: Node) -> str:
                 tables[-1].append([])
             tables[-1][-1].append(text)
         elif tag == "table":
-            canvas.lines(_aligned(tables.pop()))
+            canvas.lines(_table_text(tables.pop()))
             canvas.gap(2)
     return canvases[0].result()
 

@@ -216,6 +216,11 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     ("<head><title>t</title><style>p{}</style><body>x<script>y</script><span hidden>z</span><b style='display: none'>w</b>", "x"),
     ("<table><tr><th>Name<th>N<tr><td>Longer<td>1</table>end", "Name    N\nLonger  1\n\nend"),
     ("<ol start=3><li>c<li>d</ol><pre>a\n  b</pre>x &amp; y<br>z", "3. c\n4. d\n\na\n  b\n\nx & y\nz"),
+    ("<table><tr><td><p>One<p>Two<ul><li>a<li>b</ul><td><pre>if x:\n    y</pre></table>", "One\n\nTwo\n\n- a\n- b\n\nif x:\n    y"),
+    ("<table><tr><td>k<td>v<tr><td><table><tr><td>a<td>1<tr><td>bcd<td>2</table><tr><td>long<td>w</table>",
+     "k     v\n\na    1\nbcd  2\n\nlong  w"),
+    (f"<table><tr><td>{'x' * 60}<td>1<tr><td>y<td>2</table>", f"{'x' * 60}  1\ny{' ' * 61}2"),
+    (f"<table><tr><td>{'x' * 900}<td>1<tr><td>y<td>2</table>", f"{'x' * 900}\n\n1\n\ny  2"),
     (None, ""), ("", ""), ("</p></table><td>a</li>", "a"), ("<div>" * 5000 + "deep", "deep"), ("a < b <", "a < b <")])
 def test_visible_text(html, text):
     assert visible_text(html) == text
