@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = frozenset("head title script style template noscript datalist iframe object svg math canvas audio video "
-                      "select textarea".split())
+INVISIBLE = frozenset("head title script style template noscript datalist iframe object canvas audio video".split())
+# Elements that a drawing or a formula doesn't show.
+UNSHOWN = {**dict.fromkeys("desc defs metadata symbol clippath mask pattern marker".split(), "svg"),
+           **dict.fromkeys("annotation annotation-xml mphantom".split(), "math")}
 # Blocks by the line breaks around them: two leave an empty line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | frozenset("html body div section article nav header footer main aside address form fieldset legend li dt "
-                            "dd tr caption figcaption details summary hr center menu".split())
+                            "dd tr caption figcaption details summary hr center menu option optgroup".split())
 # A start tag ends these open elements, up to the nearest of the elements after them.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -32,9 +35,12 @@ IMPLIED = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     **{x: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for x in ("thead", "tbody", "tfoot")},
+    "option": ({"option"}, {"select", "optgroup", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, set()),
 }
-SCOPES = frozenset({"table", "td", "th", "caption", "button"})      # an open paragraph outside of these stays open
+# An open paragraph outside of these stays open.
+SCOPES = frozenset("table td th caption button select datalist foreignobject desc annotation-xml".split())
 LINE = 200                                                          # a browser wraps wider cells
 
 
@@ -43,6 +49,8 @@ class Node:
     tag: str
     hidden: bool = False
     start: int = 1                                                  # of a numbered list
+    apart: bool = False                                             # stands apart from the text around it
+    attributes: dict[str, str | None] = field(default_factory=dict)     # of a select and its options
     children: list[Node | str] = field(default_factory=list)
 
 
@@ -78,7 +86,31 @@ class TreeBuilder(HTMLParser):
         if found is not None:
             del self.open[found:]
 
+    def _drawing(self) -> str:
+        """svg or math, where new elements belong to one; else empty."""
+        for node in reversed(self.open):
+            if node.tag in ("svg", "math"):
+                return node.tag
+            if node.tag in ("foreignobject", "annotation-xml"):
+                break
+        return ""
+
+    def _place(self, node: Node, attrs: list[tuple[str, str | None]]) -> None:
+        """Sets what depends on the elements around a node."""
+        tag = node.tag
+        if tag in UNSHOWN:
+            node.hidden |= self._drawing() == UNSHOWN[tag]
+        if ("display", "none") in attrs or ("visibility", "hidden") in attrs:
+            node.hidden |= tag == "svg" or self._drawing() == "svg"
+        if tag in ("select", "option", "optgroup"):
+            node.attributes = dict(attrs)
+        node.apart = (tag in ("select", "textarea", "mtd") or self.open[-1].tag == "mfrac"
+                      or tag == "text" and self._drawing() == "svg" or tag == "tspan" and any(k in ("x", "y") for k, _ in attrs))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "textarea":                         # shows markup as it is written
+            self.handle_data(unescape(self.get_starttag_text() or ""))
+            return
         if tag == "html":
             return
         if tag in BLOCKS:
@@ -91,15 +123,22 @@ class TreeBuilder(HTMLParser):
         if tag == "ol":
             start = dict(attrs).get("start") or ""
             node.start = int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1
+        self._place(node, attrs)
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)                            # the slash has no meaning in HTML
+        # The slash has no meaning in HTML, but ends an element of a drawing or a formula.
+        ends = tag not in VOID and (tag in ("svg", "math") or bool(self._drawing()))
+        self.handle_starttag(tag, attrs)
+        if ends and self.open[-1].tag == tag:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "br":
+        if self.open[-1].tag == "textarea" and tag != "textarea":
+            self.handle_data(f"</{tag}>")
+        elif tag == "br":
             self.open[-1].children.append(Node("br"))
         elif tag not in ("html", "body"):
             for i in range(len(self.open) - 1, 0, -1):
@@ -109,6 +148,10 @@ class TreeBuilder(HTMLParser):
                 if self.open[i].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
                     break                                           # an end tag doesn't reach out of its cell
 
+    def handle_comment(self, data: str) -> None:
+        if self.open[-1].tag == "textarea":
+            self.handle_data(f"<!--{data}-->")
+
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
@@ -174,6 +217,34 @@ def _table_text(rows: list[list[str]]) -> str:
     return "".join(parts)
 
 
+def _shown(node: Node) -> list[Node | str]:
+    """The children that show: of a menu only the chosen option, or else the first that can be chosen."""
+    given = node.attributes
+    if node.tag == "textarea":
+        return ["".join(x for x in node.children if isinstance(x, str)).strip("\n")]
+    if node.tag == "option" and given.get("label"):
+        return [given["label"] or ""]
+    if node.tag == "optgroup":
+        return [given.get("label") or "", *node.children]
+    if node.tag != "select" or "multiple" in given or (given.get("size") or "1").strip() not in ("0", "1"):
+        return node.children
+    chosen = first = None
+    work: list[tuple[Node | str, bool]] = [(node, False)]
+    while work:
+        part, disabled = work.pop()
+        if isinstance(part, str):
+            continue
+        disabled |= part is not node and "disabled" in part.attributes
+        if part.tag != "option":
+            work.extend((x, disabled) for x in reversed(part.children))
+        elif "selected" in part.attributes:
+            chosen = part
+        elif first is None and not disabled:
+            first = part
+    option = chosen or first
+    return _shown(option) if option else []
+
+
 def render(root: Node) -> str:
     """The visible text of a tree. A stack of its own keeps deep trees from overflowing Python's."""
     canvases, tables = [Canvas()], []
@@ -191,6 +262,8 @@ def render(root: Node) -> str:
         tag, cell = node.tag, node.tag in ("td", "th") and bool(tables)
         if tag in BLOCKS and not cell and not (tag == "tr" and tables):
             canvas.gap(2 if tag in SPACED and not (tag in ("ul", "ol") and len(lists) > leaving) else 1)
+        if node.apart:
+            canvas.space = True
         if not leaving:
             if tag == "br":
                 canvas.gap(canvas.breaks + 1 if canvas.breaks < 2 else 2)
@@ -201,7 +274,7 @@ def render(root: Node) -> str:
                     lists[-1] = number + 1
             elif tag in ("ul", "ol"):
                 lists.append(node.start if tag == "ol" else None)
-            elif tag == "pre":
+            elif tag in ("pre", "textarea"):
                 preserved += 1
             elif tag == "table":
                 tables.append([])
@@ -210,12 +283,12 @@ def render(root: Node) -> str:
             elif cell:
                 canvases.append(Canvas())
             work.append((node, True))
-            work.extend((child, False) for child in reversed(node.children))
+            work.extend((child, False) for child in reversed(_shown(node)))
         elif tag in ("ul", "ol"):
             lists.pop()
         elif tag == "li":
             canvas.mark = ""
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             preserved -= 1
         elif cell:
             text = canvases.pop().result()
@@ -251,7 +324,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def page_texts(pages: DataFrame) -> DataFrame:
     """page_id, url and the visible text of each page's html.
 
-    All visible text stays, menus and footers too. Scripts, styles, the head and
+    All visible text stays, menus, footers, formulas, labels of drawings and the
+    contents of form fields too. Scripts, styles, the head, options not chosen and
     elements that are hidden by attribute or inline style don't. A null or empty
     page gives an empty text; other columns are ignored.
     """

@@ -221,6 +221,14 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
      "k     v\n\na    1\nbcd  2\n\nlong  w"),
     (f"<table><tr><td>{'x' * 60}<td>1<tr><td>y<td>2</table>", f"{'x' * 60}  1\ny{' ' * 61}2"),
     (f"<table><tr><td>{'x' * 900}<td>1<tr><td>y<td>2</table>", f"{'x' * 900}\n\n1\n\ny  2"),
+    ("<p>So <math><semantics><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>x=\\frac12</annotation></semantics></math>.",
+     "So x= 1 2 ."),
+    ("<p>a<svg><title>t</title><defs/><desc>d</desc><defs><text>e</text></defs><path d='M0'/><text>North</text><text>South</text></svg>b",
+     "a North South b"),
+    ("<p>Land<select><option>A<option selected>B<option>C</select>now", "Land B now"),
+    ("<select><option disabled>Pick<optgroup label=g><option>A<option>B</select>", "A"),
+    ("<select multiple><optgroup label=g><option>A<option>B</select>", "g\nA\nB"),
+    ("<p>Code<textarea>\n<b>x</b>\n  y &lt;</textarea>end", "Code <b>x</b>\n  y < end"),
     (None, ""), ("", ""), ("</p></table><td>a</li>", "a"), ("<div>" * 5000 + "deep", "deep"), ("a < b <", "a < b <")])
 def test_visible_text(html, text):
     assert visible_text(html) == text
