@@ -39,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Nine tenths of all tokens, as near to the target weights as single use of each document allows."""
+    """Nine tenths of all tokens by estimate, as near to the target weights as single use of each document allows."""
     return mix_sources(docs, LANGUAGE_WEIGHTS, fraction=0.9, epochs=1).select(*docs.columns)
 
 

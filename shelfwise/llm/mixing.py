@@ -20,7 +20,7 @@ PARTS = 4096                     # of a source's seeded order; only one part is
 
 
 def about_tokens(text: str = "text") -> Column:
-    """Tokens of a text by its size, four bytes to a token."""
+    """An estimate of a text's tokens by its size, four bytes to a token; tokenizers differ from it by language."""
     return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4).cast("long")
 
 
@@ -77,8 +77,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]] | None = N
     `fraction` of all tokens, and no document is taken more than `epochs` times:
     it appears once for each pass, epoch 0 first. Within a source, the last pass
     ends before the document that would exceed the budget. `tokens` measures a
-    document; by default four bytes count as one. Null names are a group of
-    their own. Documents without tokens cost nothing and stay with their source.
+    document, such as a column of exact token counts. Without it, budgets and
+    n_tokens are estimates of four bytes to a token, so shares in a tokenizer's
+    own tokens differ somewhat from the weights. Null names are a group of their
+    own. Documents without tokens cost nothing and stay with their source.
     """
     measure = about_tokens() if tokens is None else tokens
     named = docs if "domain" in docs.columns else docs.withColumn("domain", length_domain())

@@ -69,5 +69,5 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in a mixture of half English, with up to two passes over scarce sources."""
+    """The documents in a mixture of half English, with up to two passes over scarce sources; tokens are estimated."""
     return mix_sources(_table(spark, folder, "documents"), LANGUAGE_WEIGHTS)
