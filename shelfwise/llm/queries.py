@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.llm.alignment import aligned_tokens
 from shelfwise.llm.boilerplate import without_boilerplate
 from shelfwise.llm.html_text import page_texts
 from shelfwise.llm.language import language_ids
@@ -12,8 +14,10 @@ from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.nearest import top_inner_products
 from shelfwise.llm.packing import pack
 from shelfwise.llm.quality import quality_scores
+from shelfwise.llm.sharding import shuffled_into_shards
 from shelfwise.llm.token_counts import token_counts
 from shelfwise.llm.vector_duplicates import vector_duplicates
+from shelfwise.llm.whitening import whitened_vectors
 
 # English has half of the mixture; languages not named here weigh 1 as well.
 LANGUAGE_WEIGHTS = {"lang": {"en": 3.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
@@ -71,3 +75,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in a mixture of half English, with up to two passes over scarce sources; tokens are estimated."""
     return mix_sources(_table(spark, folder, "documents"), LANGUAGE_WEIGHTS)
+
+
+def aligned_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    found = aligned_tokens(_table(spark, folder, "documents"), hashed=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in eight shuffled shards of equal length, with its size and checksum."""
+    text = F.coalesce("text", F.lit(""))
+    sized = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shuffled_into_shards(sized, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its four first principal components, at unit variance."""
+    found = whitened_vectors(_table(spark, folder, "embeddings"), components=4)
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))      # null beyond 63 bits
