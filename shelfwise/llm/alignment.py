@@ -14,9 +14,11 @@ its distinct id pairs once, and only these meet the corpus-wide counts.
 from __future__ import annotations
 
 import hashlib
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,10 @@ from shelfwise.llm.shingles import text_slices
 from shelfwise.llm.storage import stored
 from shelfwise.llm.token_counts import model_file, spaced
 
-REMEMBERED_WORDS = 300_000       # per Python worker, about 150 MB; then its memory starts anew
+REMEMBERED_WORDS = 500_000       # per Python worker, about 200 MB; then its memory starts anew
 BLOCK_BYTES = 4 << 20
+_MARKS = ("", ",", "|", ";")
+_NOTHING, _COMMA, _BAR, _SEMICOLON = range(4)
 
 _BLOCK = ("block long, doc_id array<long>, figures binary, groups array<string>, words binary, links binary, "
           "pairs binary, tally array<struct<a: int, b: int, n: long>>")
@@ -80,6 +84,7 @@ class WordAligner:
         import sentencepiece
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")        # each task has one core
         self.a = Tokenizer.from_file(a_path)
         self.a.encode_special_tokens = True          # their strings in a text are plain text
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
@@ -88,12 +93,14 @@ class WordAligner:
         self.b_bytes = [bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.b_size = np.array([len(x) for x in self.b_bytes])
+        self.shown = [f"{i}{mark}" for size in (self.a_size, self.b_size) for i in range(len(size)) for mark in _MARKS]
+        self.shown_size = np.array([len(x) for x in self.shown])
         self._start()
 
     def _start(self) -> None:
         self.known: dict[str, int] = {}
         #: Per word: tokens of A and B, groups, links, and 1 where the tokens don't spell the word.
-        self.figures: list[tuple[int, int, int, int, int]] = []
+        self.figures = array("q")
         self.groups: list[str] = []
         self.link_a, self.link_b, self.link_ends = array("i"), array("i"), array("q", [0])
 
@@ -102,44 +109,47 @@ class WordAligner:
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             self._start()
         new = [w for w in words if w not in self.known]
-        for start in range(0, len(new), 4096):
-            self._align(new[start:start + 4096])
+        for start in range(0, len(new), 8192):
+            self._align(new[start:start + 8192])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def _align(self, words: list[str]) -> None:
         """Adds new words. Each begins with the space that B puts before a text itself."""
-        sizes = np.array([len(w.encode()) for w in words])
-        a_ids = [e.ids for e in self.a.encode_batch(words, add_special_tokens=False)]
+        spelt = [w.encode() for w in words]
+        a_ids = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         b_ids = self.b.encode([w[1:] for w in words], num_threads=1)
-        for i, (word, a, b) in enumerate(zip(words, a_ids, b_ids)):
-            if b"".join(map(self.b_bytes.__getitem__, b)) != word.encode() or self.a_size[a].sum() != sizes[i]:
-                a_ids[i], b_ids[i], sizes[i] = [], [], 0
-        a_counts, b_counts = (np.array([len(x) for x in ids]) for ids in (a_ids, b_ids))
-        a, b = (np.array([i for x in ids for i in x], np.int64) for ids in (a_ids, b_ids))
-        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
-        ends = np.concatenate([a_ends, b_ends])
+        bad = []
+        if b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(b_ids))) != b"".join(spelt):
+            bad = [i for i, ids in enumerate(b_ids) if b"".join(map(self.b_bytes.__getitem__, ids)) != spelt[i]]
+            for i in bad:
+                a_ids[i], b_ids[i] = [], []
+        counts = [np.fromiter(map(len, ids), np.int64, len(words)) for ids in (a_ids, b_ids)]
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
+        ends = np.concatenate([np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])])
         group = interval_groups(ends - np.concatenate([self.a_size[a], self.b_size[b]]), ends)
-        n_groups = int(group.max()) + 1 if len(group) else 0
-        a_at, b_at = (np.append(0, np.cumsum(np.bincount(g, minlength=n_groups))).tolist()
-                      for g in (group[:len(a)], group[len(a):]))
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        shown = [",".join(a_text[i:j]) + "|" + ",".join(b_text[k:m])
-                 for i, j, k, m in zip(a_at, a_at[1:], b_at, b_at[1:])]
-        left, right = overlaps(a_ends, b_ends)
-        # A word's tokens, groups and links are consecutive, since no token leaves its word.
-        a_word = np.repeat(np.arange(len(words)), a_counts)
-        links = np.bincount(a_word[left], minlength=len(words))
-        first_group = np.searchsorted(a_at, np.append(0, np.cumsum(a_counts)))
-        base = len(self.link_a)
+        left, right = overlaps(ends[:len(a)], ends[len(a):])
+
+        # Tokens by group, those of A first, each written with the mark that parts it from the next.
+        word = np.concatenate([np.repeat(np.arange(len(words)), n) for n in counts])
+        of_b = np.arange(len(group)) >= len(a)
+        order = np.lexsort((of_b, group))
+        same_word, same_group, same_side = (np.append(x[order][1:] == x[order][:-1], False) for x in (word, group, of_b))
+        mark = np.where(same_group & same_side, _COMMA, np.where(same_group, _BAR, np.where(same_word, _SEMICOLON, _NOTHING)))
+        shown = np.concatenate([a, b + len(self.a_size)])[order] * len(_MARKS) + mark
+        text = "".join(map(self.shown.__getitem__, shown.tolist()))
+        total = counts[0] + counts[1]
+        text_ends = np.append(0, np.cumsum(self.shown_size[shown]))[np.append(0, np.cumsum(total))].tolist()
+
+        links = np.bincount(word[left], minlength=len(words))
+        groups = np.bincount(word[order][~same_group], minlength=len(words))
+        self.link_ends.extend((len(self.link_a) + np.cumsum(links)).tolist())
         self.link_a.frombytes(a[left].astype(np.int32).tobytes())
         self.link_b.frombytes(b[right].astype(np.int32).tobytes())
-        self.link_ends.extend((base + np.cumsum(links)).tolist())
-        per_word = np.stack([a_counts, b_counts, np.diff(first_group), links, sizes == 0], axis=1).tolist()
-        for i, word in enumerate(words):
-            own = shown[first_group[i]:first_group[i + 1]]
-            self.known[word] = len(self.groups)
-            self.groups.append(";".join(own))
-            self.figures.append(tuple(per_word[i]))
+        wrong = np.zeros(len(words), np.int64)
+        wrong[bad] = 1
+        self.figures.frombytes(np.stack([*counts, groups, links, wrong], axis=1).tobytes())
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups.extend(text[i:j] for i, j in zip(text_ends, text_ends[1:]))
 
     def links(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The links of the words at `places`: ids of A, ids of B and the number of each word's links."""
@@ -162,7 +172,7 @@ def _blocks(a_path: str, b_path: str, hashed: bool):
             for first, end, data, offsets in text_slices(spaced(batch.column("text")), BLOCK_BYTES, 1 << 20):
                 segment, words, per_text = distinct_segments(data, offsets, _cuts)
                 places = aligner.places(words)
-                figures = np.array([aligner.figures[i] for i in places], np.int64).reshape(-1, 5)
+                figures = np.frombuffer(aligner.figures, np.int64).reshape(-1, 5)[places] if words else np.zeros((0, 5), np.int64)
                 totals = np.stack([row_sums(column[segment], per_text) for column in figures.T])
                 # One word that a tokenizer doesn't spell as it is leaves its whole text without tokens.
                 whole = totals[4] == 0
