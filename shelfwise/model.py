@@ -27,9 +27,11 @@ RAW_SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
     "shipments": [("shipment_id", S), ("warehouse_id", S), ("store_id", S), ("product_id", S),
                   ("quantity", L), ("shipment_date", S), ("received_date", S),
                   ("shipment_status", S), ("status_updated_at", TS)],
+    "sale_baskets": [("sale_id", S), ("basket_id", L), ("customer_id", L)],
 }
 
-TABLE_NAMES = tuple(RAW_SCHEMAS)
+# The nine tables that every data set has; till receipts come beside them.
+TABLE_NAMES = tuple(name for name in RAW_SCHEMAS if name != "sale_baskets")
 
 # Text columns that hold dates, per table.
 DATE_COLUMNS: dict[str, tuple[str, ...]] = {

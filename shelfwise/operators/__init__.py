@@ -1,7 +1,9 @@
 """Report operators. Importing this package registers every report."""
 
-from shelfwise.operators import (allocation, approx, catalog, discounts, expiry, forecast,
-                                 margin, quality, replenishment, sales, segmentation, stock)
+from shelfwise.operators import (allocation, approx, baskets, catalog, discounts, expiry, forecast,
+                                 history, margin, policy, quality, replenishment, sales,
+                                 segmentation, stock)
 
-__all__ = ["allocation", "approx", "catalog", "discounts", "expiry", "forecast", "margin",
-           "quality", "replenishment", "sales", "segmentation", "stock"]
+__all__ = ["allocation", "approx", "baskets", "catalog", "discounts", "expiry", "forecast",
+           "history", "margin", "policy", "quality", "replenishment", "sales", "segmentation",
+           "stock"]

@@ -101,11 +101,11 @@ def orphan_references(r: Retail) -> DataFrame:
             .select("table_name", "key_name", "key_value", "row_count"))
 
 
-def sales_with_reason(r: Retail) -> DataFrame:
-    """Raw sales rows with the first validation rule each breaks (null if valid)."""
-    stores = r.stores.select("store_id").distinct().withColumn("_store_ok", F.lit(True))
-    products = r.products.select("product_id").distinct().withColumn("_product_ok", F.lit(True))
-    s = (r.store_sales.join(stores, "store_id", "left").join(products, "product_id", "left"))
+def validated_sales(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw sales with the first validation rule each breaks in ``reason`` (null if valid)."""
+    stores = stores.select("store_id").distinct().withColumn("_store_ok", F.lit(True))
+    products = products.select("product_id").distinct().withColumn("_product_ok", F.lit(True))
+    s = sales.join(stores, "store_id", "left").join(products, "product_id", "left")
     reason = (F.when(F.col("store_id").isNull() | F.col("product_id").isNull(), "null_key")
               .when(day("sale_date").isNull(), "bad_date")
               .when(F.col("_store_ok").isNull(), "unknown_store")
@@ -119,7 +119,7 @@ def sales_with_reason(r: Retail) -> DataFrame:
 def quarantine_bad_sales(r: Retail) -> DataFrame:
     """Raw sales rows that fail validation, with the first rule each breaks:
     null_key, bad_date, unknown_store, unknown_product or bad_quantity."""
-    return (sales_with_reason(r).where(F.col("reason").isNotNull())
+    return (validated_sales(r.store_sales, r.stores, r.products).where(F.col("reason").isNotNull())
             .select("sale_id", "recorded_at", "store_id", "product_id", "sale_date", "reason"))
 
 

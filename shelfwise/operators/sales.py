@@ -4,7 +4,7 @@ whole for a join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import month_text, pence, pounds, ratio, sum_pence, year_days
@@ -122,9 +122,10 @@ def store_product_velocity(r: Retail, year: int = 2025) -> DataFrame:
                     ratio("units_year", F.lit(12), 4).alias("avg_monthly_units")))
 
 
-def daily_sales(r: Retail) -> DataFrame:
-    """The daily sales fact per store, product and sale date."""
-    sales = r.sales().where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+def daily_sales(r: Retail, first: Column | None = None, last: Column | None = None) -> DataFrame:
+    """The daily sales fact per store, product and sale date, from day ``first``
+    to day ``last`` if both are given."""
+    sales = r.sales(first, last).where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
                             & F.col("sale_day").isNotNull())
     return (sales.groupBy("store_id", "product_id", F.col("sale_day").alias("sale_date"))
             .agg(F.count(F.lit(1)).alias("transactions"),
@@ -144,7 +145,8 @@ def daily_store_product_sales(r: Retail, target: str | None = None,
     only their partitions are replaced; without, every month is. A rebuilt month
     that has no sales any more is empty afterwards. Returns the written table."""
     target = target or new_run_dir(r.spark, "daily-store-product-sales")
-    fact = daily_sales(r).withColumn("sale_month", month_text(F.col("sale_date")))
+    span = (F.lit(f"{min(months)}-01").cast("date"), F.last_day(F.lit(f"{max(months)}-01"))) if months else ()
+    fact = daily_sales(r, *span).withColumn("sale_month", month_text(F.col("sale_date")))
     if months is not None:
         fact = fact.where(F.col("sale_month").isin(list(months)))
         rebuilt = r.spark.createDataFrame([(m,) for m in months], "sale_month string")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.model import RAW_SCHEMAS
+from shelfwise.model import RAW_SCHEMAS, TABLE_NAMES
 from shelfwise.retail import Retail
 
 # Part type prefix to retail category: id and name.
@@ -146,7 +146,7 @@ def derive_retail_from_star(spark: SparkSession, path: str) -> DataFrame:
     """Derive the nine tables and report each one's row count."""
     r = derive_retail(spark, path)
     parts = [r.table(n).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(n).alias("table_name"), "row_count") for n in RAW_SCHEMAS]
+             .select(F.lit(n).alias("table_name"), "row_count") for n in TABLE_NAMES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -80,6 +80,7 @@ class Retail:
     warehouse_inventory = property(lambda self: self.table("warehouse_inventory"))
     store_sales = property(lambda self: self.table("store_sales"))
     shipments = property(lambda self: self.table("shipments"))
+    sale_baskets = property(lambda self: self.table("sale_baskets"))
 
     def materialized(self, folder: str) -> "Retail":
         """A copy whose cleaned views (current sales, de-duplicated inventory,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import day, month_text
 from shelfwise.model import MONTH_PART, RAW_SCHEMAS
-from shelfwise.operators.quality import current_shipment_rows
+from shelfwise.operators.quality import current_shipment_rows, validated_sales
 from shelfwise.retail import Retail, latest_rows
 from shelfwise.sources.parts import has_parts, read_parts, replace_parts
 from shelfwise.sources.tables import new_run_dir
@@ -40,20 +40,6 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str, o
     replace_parts(latest_rows(merged, key, order_col), target, PART, months, staging)
 
 
-def validated_sales(batch: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Raw sales with the first rule each breaks in ``reason`` (null if valid)."""
-    known_stores = stores.select("store_id").distinct().withColumn("_s", F.lit(True))
-    known_products = products.select("product_id").distinct().withColumn("_p", F.lit(True))
-    s = batch.join(known_stores, "store_id", "left").join(known_products, "product_id", "left")
-    reason = (F.when(F.col("store_id").isNull() | F.col("product_id").isNull(), "null_key")
-              .when(day("sale_date").isNull(), "bad_date")
-              .when(F.col("_s").isNull(), "unknown_store")
-              .when(F.col("_p").isNull(), "unknown_product")
-              .when(F.col("quantity_sold").isNull() | (F.col("quantity_sold") == 0),
-                    "bad_quantity"))
-    return s.withColumn("reason", reason).drop("_s", "_p")
-
-
 def ingest_sales_increment(spark: SparkSession, landing: str, tables: str, target: str,
                            quarantine: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Load raw sales files that arrived in ``landing`` since the last run.

@@ -13,6 +13,12 @@ from shelfwise.model import DATE_COLUMNS, RAW_SCHEMAS, TABLE_NAMES, raw_schema
 from shelfwise.sources.parts import path_exists
 
 
+# CSV that gives back the same texts and times: blanks, quotes and microseconds included. A null is written as \N,
+# to tell it from an empty text.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def table_path(path: str, name: str, fmt: str = "parquet") -> str:
     return f"{path.rstrip('/')}/{name}.{fmt}"
 
@@ -25,11 +31,14 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """
     location = table_path(path, name, fmt)
     folder = location.removesuffix(f".{fmt}")
-    if not path_exists(spark, location) and path_exists(spark, folder):
+    written = not path_exists(spark, location) and path_exists(spark, folder)
+    if written:
         location = folder                # as write_retail_tables names them
     if fmt == "csv":
         # Dates stay text and are parsed by the reports; the header names the columns.
-        df = spark.read.options(header=True, mode="PERMISSIVE").csv(location)
+        # Written tables have many files, so a file may be read whole for texts with line breaks.
+        options = CSV_OPTIONS | {"multiLine": True} if written else {"header": True}
+        df = spark.read.options(mode="PERMISSIVE", **options).csv(location)
     else:
         df = spark.read.format(fmt).load(location)
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in RAW_SCHEMAS[name]])
@@ -100,9 +109,9 @@ def write_retail_tables(source, path: str | None = None, /, target: str | None =
         if name == "store_sales":
             df = df.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
             writer = df.write.partitionBy("sale_month")
-        writer.mode(mode).format(fmt).save(f"{target}/{name}")
-        back = spark.read.format(fmt).load(f"{target}/{name}")
-        counts.append((name, back.count()))
+        options = CSV_OPTIONS if fmt == "csv" else {}
+        writer.mode(mode).format(fmt).options(**options).save(f"{target}/{name}")
+        counts.append((name, read_table(spark, target, name, fmt).count()))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 

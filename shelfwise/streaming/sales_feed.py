@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import day, pence, pounds
 from shelfwise.retail import latest_rows
-from shelfwise.streaming.common import batch_writer, read_batches, read_feed, run_until_caught_up
+from shelfwise.streaming.common import (RunningTotals, batch_writer, earlier_rows, read_batches, read_feed,
+                                        run_until_caught_up)
 
 # ---------------------------------------------------------------------------
 # Running units and revenue per store and sale day, corrections replacing rows.
 
 _COUNTED = ("sale_id string, recorded_at timestamp, store_id string, sale_date date, "
             "units long, rev_p long, valid boolean")
-_DELTA_SCHEMA = "store_id string, sale_date date, d_sales long, d_units long, d_rev_p long"
 
 
-def _earlier(spark: SparkSession, log: str, schema: str, batch_id: int, keys: DataFrame) -> DataFrame:
-    """Rows of the batches before ``batch_id`` for the given sale_ids."""
-    return (read_batches(spark, log, schema).where(F.col("batch_id") < batch_id)
-            .join(keys, "sale_id", "left_semi").drop("batch_id"))
+def _day_totals(spark: SparkSession, output: str) -> RunningTotals:
+    return RunningTotals(spark, f"{output}/days", "store_id string, sale_date date", ["sales", "units", "rev_p"])
 
 
 def stream_store_day_sales(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -28,11 +26,11 @@ def stream_store_day_sales(spark: SparkSession, source: str, output: str, checkp
     """Keep units and revenue per store and sale day from the sales feed.
 
     Each batch keeps its latest row per sale_id and looks up the row counted
-    so far for those ids in the log of earlier batches (``counted/``). Where
-    the new row is later (a correction), the old contribution is retracted and
-    the new one added; a replay changes nothing. The batch writes its counted
-    rows and its net changes per store and day (``deltas/``); the table is the
-    sum of the changes, so late rows simply add to old days. A batch that runs
+    so far for those ids in the log of earlier batches (``counted/``, in the
+    order of sale_ids). Where the new row is later (a correction), the old
+    contribution is retracted and the new one added; a replay changes nothing.
+    The batch writes its counted rows and its net changes per store and day
+    (``days/``), so late rows simply add to old days. A batch that runs
     again after a restart reads only earlier batches and rewrites its own
     folders, so nothing is lost or counted twice."""
     feed = read_feed(spark, source, "store_sales", files_per_batch)
@@ -44,37 +42,28 @@ def stream_store_day_sales(spark: SparkSession, source: str, output: str, checkp
                           F.coalesce("quantity_sold", F.lit(0)).alias("units"),
                           F.coalesce(pence("total_amount"), F.lit(0)).alias("rev_p"))
                   .withColumn("valid", valid))
-        prev = latest_rows(_earlier(spark, f"{output}/counted", _COUNTED, batch_id,
-                                    latest.select("sale_id")), "sale_id", "recorded_at")
+        prev = latest_rows(earlier_rows(spark, f"{output}/counted", _COUNTED, batch_id, "sale_id",
+                                        latest.select("sale_id")), "sale_id", "recorded_at")
         p = prev.select(*[F.col(c).alias(f"p_{c}") for c in prev.columns])
         won = (latest.join(p, latest["sale_id"] == p["p_sale_id"], "left")
                .where(F.col("p_recorded_at").isNull() | (F.col("recorded_at") > F.col("p_recorded_at"))))
-        won.select(*[c for c, _ in (x.split() for x in _COUNTED.split(", "))]).write.mode(
+        won.select(*[c for c, _ in (x.split() for x in _COUNTED.split(", "))]).sortWithinPartitions("sale_id").write.mode(
             "overwrite").parquet(f"{output}/counted/batch_id={batch_id}")
         won = spark.read.parquet(f"{output}/counted/batch_id={batch_id}").join(
             p, F.col("sale_id") == F.col("p_sale_id"), "left")
-        plus = won.where("valid").select("store_id", "sale_date", F.lit(1).alias("d_sales"),
-                                         F.col("units").alias("d_units"),
-                                         F.col("rev_p").alias("d_rev_p"))
+        plus = won.where("valid").select("store_id", "sale_date", F.lit(1).alias("sales"), "units", "rev_p")
         minus = won.where(F.coalesce("p_valid", F.lit(False))).select(
             F.col("p_store_id").alias("store_id"), F.col("p_sale_date").alias("sale_date"),
-            F.lit(-1).alias("d_sales"), (-F.col("p_units")).alias("d_units"),
-            (-F.col("p_rev_p")).alias("d_rev_p"))
-        (plus.unionByName(minus).groupBy("store_id", "sale_date")
-         .agg(*[F.sum(c).cast("long").alias(c) for c in ("d_sales", "d_units", "d_rev_p")])
-         .write.mode("overwrite").parquet(f"{output}/deltas/batch_id={batch_id}"))
+            F.lit(-1).alias("sales"), (-F.col("p_units")).alias("units"), (-F.col("p_rev_p")).alias("rev_p"))
+        _day_totals(spark, output).add(plus.unionByName(minus), batch_id)
 
     run_until_caught_up(feed.writeStream.foreachBatch(apply), checkpoint)
     return store_day_sales_table(spark, output)
 
 
 def store_day_sales_table(spark: SparkSession, output: str) -> DataFrame:
-    """The running totals: the sum of every batch's net changes."""
-    deltas = read_batches(spark, f"{output}/deltas", _DELTA_SCHEMA)
-    return (deltas.groupBy("store_id", "sale_date")
-            .agg(F.sum("d_sales").alias("sales"), F.sum("d_units").alias("units"),
-                 F.sum("d_rev_p").alias("rev_p"))
-            .where(F.col("sales") > 0)
+    """The running totals of all store days with a sale."""
+    return (_day_totals(spark, output).read().where(F.col("sales") > 0)
             .select("store_id", "sale_date", "sales", "units", pounds("rev_p").alias("revenue")))
 
 
@@ -84,14 +73,18 @@ def store_day_sales_table(spark: SparkSession, output: str) -> DataFrame:
 _FIRST_SCHEMA = "sale_id string, store_id string, product_id string, recorded_at timestamp, q boolean"
 
 
+def _pair_totals(spark: SparkSession, output: str) -> RunningTotals:
+    return RunningTotals(spark, f"{output}/pairs", "store_id string, product_id string", ["deep_sales"])
+
+
 def stream_repeat_discount_pairs(spark: SparkSession, source: str, output: str, checkpoint: str,
                                  min_discount: float = 0.15, min_sales: int = 3,
                                  files_per_batch: int = 1) -> DataFrame:
     """Flag each store and product when its ``min_sales``-th deep-discount
     sale arrives. A sale counts once, at its first arrival: each batch keeps
     its earliest row per sale_id and drops ids already seen in earlier batches
-    (``firsts/``). Counts before the batch come from the same log, and a flag
-    is written in the batch where a pair's count reaches ``min_sales``
+    (``firsts/``). The pairs' counts before the batch are running totals
+    (``pairs/``), and a flag is written in the batch where a pair's count reaches ``min_sales``
     (``flags/``). Returns the flags with each pair's final count."""
     feed = read_feed(spark, source, "store_sales", files_per_batch)
     qualifies = (F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
@@ -101,21 +94,19 @@ def stream_repeat_discount_pairs(spark: SparkSession, source: str, output: str,
         w = Window.partitionBy("sale_id").orderBy("recorded_at")
         first = (batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
                  .select("sale_id", "store_id", "product_id", "recorded_at", qualifies.alias("q")))
-        seen = _earlier(spark, f"{output}/firsts", _FIRST_SCHEMA, batch_id, first.select("sale_id"))
-        (first.join(seen.select("sale_id"), "sale_id", "left_anti")
+        seen = earlier_rows(spark, f"{output}/firsts", _FIRST_SCHEMA, batch_id, "sale_id", first.select("sale_id"))
+        (first.join(seen.select("sale_id"), "sale_id", "left_anti").sortWithinPartitions("sale_id")
          .write.mode("overwrite").parquet(f"{output}/firsts/batch_id={batch_id}"))
         new = spark.read.parquet(f"{output}/firsts/batch_id={batch_id}").where("q")
-        before = (read_batches(spark, f"{output}/firsts", _FIRST_SCHEMA)
-                  .where((F.col("batch_id") < batch_id) & F.col("q"))
-                  .join(new.select("store_id", "product_id").distinct(),
-                        ["store_id", "product_id"], "left_semi")
-                  .groupBy("store_id", "product_id").agg(F.count(F.lit(1)).alias("before")))
+        totals = _pair_totals(spark, output)
+        before = totals.read(before=batch_id).withColumnRenamed("deep_sales", "before")
         i = F.row_number().over(Window.partitionBy("store_id", "product_id")
                                 .orderBy("recorded_at", "sale_id"))
         (new.withColumn("i", i).join(before, ["store_id", "product_id"], "left")
          .where(F.coalesce("before", F.lit(0)) + F.col("i") == min_sales)
          .select("store_id", "product_id", F.col("recorded_at").alias("flagged_at"))
          .write.mode("overwrite").parquet(f"{output}/flags/batch_id={batch_id}"))
+        totals.add(new.withColumn("deep_sales", F.lit(1)), batch_id)
 
     run_until_caught_up(feed.writeStream.foreachBatch(apply), checkpoint)
     return repeat_discount_flags(spark, output)
@@ -123,12 +114,10 @@ def stream_repeat_discount_pairs(spark: SparkSession, source: str, output: str,
 
 def repeat_discount_flags(spark: SparkSession, output: str) -> DataFrame:
     """Flags raised so far, with each pair's count of counted sales."""
-    counted = read_batches(spark, f"{output}/firsts", _FIRST_SCHEMA).where("q")
     flags = read_batches(spark, f"{output}/flags",
                          "store_id string, product_id string, flagged_at timestamp")
-    totals = counted.groupBy("store_id", "product_id").agg(F.count(F.lit(1)).alias("deep_sales"))
     return (flags.groupBy("store_id", "product_id").agg(F.min("flagged_at").alias("flagged_at"))
-            .join(totals, ["store_id", "product_id"]))
+            .join(_pair_totals(spark, output).read(), ["store_id", "product_id"]))
 
 
 # ---------------------------------------------------------------------------

@@ -4,6 +4,7 @@ rows. All rows are made up for the tests."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from shelfwise.operators import replenishment, sales, stock
 from shelfwise.plans import publish
 from shelfwise.retail import REPORTS, Retail
 from shelfwise.sources.ingest import apply_shipment_updates
-from shelfwise.sources.tables import load_retail_tables, new_run_dir, write_retail_tables
+from shelfwise.sources.reconcile import compare_tables, reconcile_stored_tables
+from shelfwise.sources.tables import load_retail_tables, new_run_dir
 from shelfwise.streaming import common
+from shelfwise.streaming.sales_feed import stream_repeat_discount_pairs, stream_store_day_sales
 from shelfwise.streaming.shipments_feed import stream_open_shipment_alerts
 from tests.tables import STORES, at, frame, retail
 
@@ -87,27 +90,89 @@ def test_late_receipt_clears_its_alert_in_any_time_zone(spark):
     assert found == {"B": int(closed["status_updated_at"].timestamp())}
 
 
+def _stopped(folder, batch):
+    """Leaves what a write that was stopped half-way leaves."""
+    os.makedirs(f"{folder.removeprefix('file:')}/batch_id={batch}/_temporary/0/task")
+
+
 def test_unreadable_history_is_an_error(spark):
-    missing = new_run_dir(spark, "t-none")
-    assert common.read_batches(spark, missing, "a int").count() == 0
-    os.makedirs(missing.removeprefix("file:") + "/batch_id=0")
+    history = new_run_dir(spark, "t-none")
+    assert common.read_batches(spark, history, "a int").count() == 0
+    _stopped(history, 0)
+    assert common.read_batches(spark, history, "a int").count() == 0
+    with open(f"{history.removeprefix('file:')}/batch_id=0/part-0.parquet", "w") as file:
+        file.write("not a table")
     with pytest.raises(Exception):
-        common.read_batches(spark, missing, "a int").count()
+        common.read_batches(spark, history, "a int").count()
+
+
+def _land(spark, source, table, *rows):
+    frame(spark, table, list(rows)).coalesce(1).write.mode("append").parquet(source)
+
+
+def test_sales_streams_restart_after_a_stopped_first_write(spark):
+    source, days, pairs = (new_run_dir(spark, f"t-{x}") for x in ("feed", "days", "pairs"))
+    for folder in (f"{days}/counted", f"{days}/days/changes", f"{days}/days/totals", f"{pairs}/firsts", f"{pairs}/pairs/changes",
+                   f"{pairs}/flags"):
+        _stopped(folder, 0)
+    _land(spark, source, "store_sales", *[_sale(i, i, "2025-05-03") for i in (1, 2, 3)])
+    got = stream_store_day_sales(spark, source, days, f"{days}-checkpoint")
+    assert [tuple(x)[2:] for x in got.collect()] == [(3, 6, 6.0)]
+    got = stream_repeat_discount_pairs(spark, source, pairs, f"{pairs}-checkpoint")
+    assert [x.deep_sales for x in got.collect()] == [3]
+
+
+def test_running_totals_read_few_batches(spark):
+    totals = common.RunningTotals(spark, new_run_dir(spark, "t-totals"), "k string", ["n"], whole_every=3)
+    for batch in range(8):
+        totals.add(spark.createDataFrame([("a", 1), ("a", batch), ("b", 1)], "k string, n long"), batch)
+        assert dict(totals.read(before=batch + 1).collect()) == {"a": batch + 1 + sum(range(batch + 1)), "b": batch + 1}
+    files = totals.read().inputFiles()
+    assert {f.split("/")[-3] + "/" + f.split("/")[-2] for f in files} == {"totals/batch_id=5", "changes/batch_id=6", "changes/batch_id=7"}
+    totals.add(spark.createDataFrame([("a", 5)], "k string, n long"), 5)            # the batch runs again
+    assert dict(totals.read(before=6).collect()) == {"a": 5 + sum(range(5)) + 5, "b": 5}
+
+
+def test_a_batch_looks_up_its_own_range_of_ids(spark):
+    log = new_run_dir(spark, "t-log")
+    spark.createDataFrame([("S1",), ("S5",), ("S7",)], "sale_id string").write.parquet(f"{log}/batch_id=0")
+    found = common.earlier_rows(spark, log, "sale_id string", 1, "sale_id", spark.createDataFrame([("S5",), ("S6",)], "sale_id string"))
+    assert [x.sale_id for x in found.collect()] == ["S5"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(sale_id,S5)" in plan and "LessThanOrEqual(sale_id,S6)" in plan
+
+
+def test_each_alert_is_raised_by_one_batch(spark):
+    source, output = new_run_dir(spark, "t-feed"), new_run_dir(spark, "t-alerts")
+    _stopped(f"{output}/changes", 0)
+    raised = []
+    for rows in ([_shipment("A", "2025-05-01", "2025-05-01"), _shipment("B", "2025-05-01", "2025-05-01"), _shipment("D", None, "2025-05-01")],
+                 [_shipment("C", "2025-05-20", "2025-05-20"), _shipment("B", "2025-05-01", "2025-05-05", "Received")],
+                 [_shipment("A", "2025-05-01", "2025-05-25", "Received"), _shipment("B", "2025-05-01", "2025-05-01")],
+                 [_shipment("A", "2025-05-01", "2025-05-25", "Received"), _shipment("E", "2025-07-01", "2025-07-01")]):
+        _land(spark, source, "shipments", *rows)
+        stream_open_shipment_alerts(spark, source, output, f"{output}-checkpoint", end_date="2025-07-01").collect()
+        now = spark.read.parquet(f"{output}/raised").collect()
+        raised.append(sorted((x.shipment_id, x.batch_id) for x in now))
+    # A is overdue when C is sent, and C by July. B came in time, and D has no date.
+    assert raised == [[], [("A", 1)], [("A", 1)], [("A", 1), ("C", 3)]]
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_written_tables_load_again(spark, fmt):
+    odd = [{"store_id": " a ", "store_name": 'says "x", y', "city": ""}, {"store_id": "b\\", "store_name": "two\nlines"}, {}]
+    r = retail(spark, stores=STORES + odd + odd, store_sales=[
+        _sale(1, 2, "2025-05-03"), _sale(2, 2, None), _sale(3, 2, "3 May", recorded_at=datetime(2025, 5, 3, 1, 2, 3, 456789))])
     target = new_run_dir(spark, "t-tables")
-    write_retail_tables(retail(spark, stores=STORES, store_sales=[_sale(1, 2, "2025-05-03"), _sale(2, 2, None)]), target=target, fmt="parquet")
-    if fmt == "csv":
-        loaded = Retail.load(spark, target)
-        target = new_run_dir(spark, "t-csv")
-        for name in ("categories", "brands", "products", "stores", "warehouses", "store_inventory", "warehouse_inventory",
-                     "store_sales", "shipments"):
-            loaded.table(name).write.option("header", True).csv(f"{target}/{name}.csv")
-    counts = {r.table_name: (r.row_count, r.unparsed_dates) for r in load_retail_tables(spark, target, fmt).collect()}
-    if fmt == "parquet":
-        assert counts["stores"] == (2, 0) and counts["store_sales"] == (2, 0) and len(counts) == 9
+    counts = {x.table_name: tuple(x)[1:] for x in reconcile_stored_tables(r, target=target, fmt=fmt).collect()}
+    assert len(counts) == 9 and counts["stores"] == (8, 8, 0, 0) and counts["store_sales"] == (3, 3, 0, 0)
+    assert all(c[2:] == (0, 0) for c in counts.values())
+    assert {x.table_name: x.row_count for x in load_retail_tables(spark, target, fmt).collect()}["stores"] == 8
+    # A store lost from the copy and a sale added to it.
+    changed = retail(spark, stores=STORES + odd + odd[:2], store_sales=[
+        _sale(1, 2, "2025-05-03"), _sale(1, 2, "2025-05-03"), _sale(2, 2, None), _sale(3, 2, None, recorded_at=datetime(2025, 5, 3, 1, 2, 3, 456789))])
+    counts = {x.table_name: tuple(x)[1:] for x in compare_tables(r, changed).collect()}
+    assert counts["stores"] == (8, 7, 1, 0) and counts["store_sales"] == (3, 4, 0, 1)
 
 
 KEYS = {"monthly_product_sales": ["store_id", "product_id", "year_month"], "repeat_discounts": ["store_id", "product_id"],

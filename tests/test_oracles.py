@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from shelfwise.model import TABLE_NAMES
+from shelfwise.model import RAW_SCHEMAS
 from shelfwise.oracles import ORACLE_SQL
 from shelfwise.retail import REPORTS, Retail
 from tests.conftest import as_multiset
@@ -18,7 +18,7 @@ FOLDERS = ("sf0.01", "odd")
 def _duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLE_NAMES:
+    for t in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
