@@ -38,7 +38,7 @@ def store_features(r: Retail, tools_category: str = "Beauty Tools") -> DataFrame
 
 
 def _nearest(centres: list[list[float]]):
-    """The index of the nearest centre, as a column expression."""
+    """The index of the nearest centre and the squared distance to it, as column expressions."""
     dist = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(FEATURES, centre))
             for centre in centres]
     best = F.lit(0)
@@ -46,7 +46,7 @@ def _nearest(centres: list[list[float]]):
     for i, d in enumerate(dist[1:], start=1):
         best = F.when(d < best_d, F.lit(i)).otherwise(best)
         best_d = F.least(best_d, d)
-    return best
+    return best, best_d
 
 
 @report
@@ -54,7 +54,8 @@ def store_tier_segmentation(r: Retail, k: int = 4, seed: int = 7, max_rounds: in
     """Group stores into k segments by their standardised sales profile.
 
     k-means (Spark ML) seeds the segments; Lloyd rounds then run until no store
-    changes segment, so every store is nearest to its own segment's mean. The
+    changes segment, so every store is nearest to its own segment's mean. A segment that
+    loses all its stores starts anew at the store farthest from its own mean. The
     centres are k x 4 numbers, the only values brought to the driver. Each
     round is checkpointed to the shared folder."""
     shared_dir(r.spark)
@@ -67,8 +68,12 @@ def store_tier_segmentation(r: Retail, k: int = 4, seed: int = 7, max_rounds: in
         centres_rows = (seg.groupBy("segment").agg(*[F.avg(c).alias(c) for c in FEATURES])
                         .orderBy("segment").collect())
         centres = [[row[c] for c in FEATURES] for row in centres_rows]
+        if len(centres) < k:
+            away = seg.withColumn("away", _nearest(centres)[1]).where("away > 0")
+            centres += [[row[c] for c in FEATURES]
+                        for row in away.orderBy(F.desc("away"), "store_id").limit(k - len(centres)).collect()]
         # A reliable checkpoint in the shared folder cuts the lineage each round.
-        moved = seg.withColumn("next", _nearest(centres)).checkpoint()
+        moved = seg.withColumn("next", _nearest(centres)[0]).checkpoint()
         labels = {row["segment"]: i for i, row in enumerate(centres_rows)}
         relabel = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
         changed = moved.where(relabel[F.col("segment")] != F.col("next")).count()
