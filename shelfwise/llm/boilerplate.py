@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import stored
+from shelfwise.llm.storage import numbered_columns, stored
 
 SKETCH = 10                      # 2^10 registers: a standard error of about 3 %
 NEAR = 0.15                      # estimates so near the threshold are checked exactly
@@ -57,26 +57,30 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
     Only a text that several documents have in full keeps the lines that fewer
     than `min_sites` different texts have: copies of the text spread them, and
     copies are left for document deduplication. n_chars is brought up to date
-    where `docs` has it. Null texts and texts without lines pass through, and a
-    null site counts as no site.
+    where `docs` has it, and a column n_removed is replaced; all others pass
+    through, whatever their names. Null texts and texts without lines stay as they
+    are, a null site counts as no site, and repeated rows are treated alike.
     """
-    key = docs.withColumn("_text", F.xxhash64("text"))
-    lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.trim(x)) >= min_chars)
-    entries = key.select(F.col("doc_id"), "_text", F.col(site).cast("string").alias("site"),
+    plain, name = numbered_columns(docs)
+    doc_id, whole, chars = F.col(name["doc_id"]), F.col(name["text"]), name.get("n_chars")
+    key = plain.withColumn("hash", F.xxhash64(whole))
+    lines = F.filter(F.split(whole, "\n"), lambda x: F.length(F.trim(x)) >= min_chars)
+    entries = key.select(doc_id.alias("doc_id"), F.col("hash").alias("_text"), F.col(name[site]).cast("string").alias("site"),
                          F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("line"))
     shared = spread_lines(entries.select("doc_id", "site", "line"), min_sites)
     # Only keys of shared lines are gathered for a document, and each once.
     held = stored(entries.drop("site").join(shared, "line"), "held-lines")
     found = (held.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
              .join(copied_lines(held, min_sites), ["line", "_text"], "left_anti")
-             .groupBy("doc_id", "_text").agg(F.collect_set("line").alias("_lines"))
-             .select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "_lines"))
-    joined = key.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left")
-    rest = F.filter(F.split("text", "\n"), lambda x: (F.length(F.trim(x)) < min_chars) | ~F.array_contains("_lines", _line_key(x)))
-    changed = F.col("_lines").isNotNull()
-    cleaned = joined.withColumn("_rest", F.when(changed, rest))
-    text = F.when(changed, F.array_join("_rest", "\n")).otherwise(F.col("text"))
-    columns = [F.when(changed, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType).alias(c)
-               if c == "n_chars" else text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
-    removed = F.when(changed, F.size(F.split("text", "\n")) - F.size("_rest")).otherwise(0)
-    return cleaned.select(*columns, removed.alias("n_removed"))
+             .groupBy("doc_id", "_text").agg(F.collect_set("line").alias("shared"))
+             .select(F.col("doc_id").alias("id"), F.col("_text").alias("id_hash"), "shared"))
+    joined = key.join(found, doc_id.eqNullSafe(F.col("id")) & (F.col("hash") == F.col("id_hash")), "left")
+    rest = F.filter(F.split(whole, "\n"), lambda x: (F.length(F.trim(x)) < min_chars) | ~F.array_contains("shared", _line_key(x)))
+    changed = F.col("shared").isNotNull()
+    cleaned = joined.withColumn("rest", F.when(changed, rest))
+    text = F.when(changed, F.array_join("rest", "\n")).otherwise(whole)
+    new = {name["text"]: text}
+    if chars:
+        new[chars] = F.when(changed, F.length(text)).otherwise(F.col(chars)).cast(docs.schema["n_chars"].dataType)
+    removed = F.when(changed, F.size(F.split(whole, "\n")) - F.size("rest")).otherwise(0)
+    return cleaned.select(*[new.get(c, F.col(c)).alias(own) for own, c in name.items() if own != "n_removed"], removed.alias("n_removed"))

@@ -8,7 +8,8 @@ keep their lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from html.parser import HTMLParser
@@ -41,7 +42,7 @@ IMPLIED = {
 }
 # An open paragraph outside of these stays open.
 SCOPES = frozenset("table td th caption button select datalist foreignobject desc annotation-xml".split())
-LINE = 200                                                          # a browser wraps wider cells
+LINE = 200                                                          # a browser wraps wider cells, so no column is padded further
 
 
 @dataclass
@@ -50,6 +51,7 @@ class Node:
     hidden: bool = False
     start: int = 1                                                  # of a numbered list
     apart: bool = False                                             # stands apart from the text around it
+    spans: tuple[int, int] = (1, 1)                                 # rows and columns of a table cell
     attributes: dict[str, str | None] = field(default_factory=dict)     # of a select and its options
     children: list[Node | str] = field(default_factory=list)
 
@@ -67,6 +69,12 @@ def _is_hidden(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+def _whole(text: str | None, least: int, most: int) -> int:
+    """A number in an attribute; 1 if it is faulty."""
+    text = (text or "").strip()
+    return min(int(text[:6]), most) if text.isascii() and text.isdigit() and int(text[:6]) >= least else 1
+
+
 class TreeBuilder(HTMLParser):
     """Builds the tree of a page; never fails on faulty markup."""
 
@@ -74,26 +82,35 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        #: The places of open elements in `open`, by tag, so that deep pages need no search through all of them.
+        self.places: dict[str, list[int]] = {}
+
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of `tags`; 0 if there is none."""
+        return max([self.places[tag][-1] for tag in tags if self.places.get(tag)], default=0)
+
+    def _open(self, node: Node) -> None:
+        self.places.setdefault(node.tag, []).append(len(self.open))
+        self.open.append(node)
+
+    def _close(self, place: int) -> None:
+        """Ends the element at `place` and all within it."""
+        for node in self.open[place:]:
+            self.places[node.tag].pop()
+        del self.open[place:]
 
     def _end(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> None:
         """Ends the outermost open element of `tags` that stands inside the nearest of `within`."""
-        found = None
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in within:
-                break
-            if self.open[i].tag in tags:
-                found = i
-        if found is not None:
-            del self.open[found:]
+        outside = self._nearest(within)
+        inside = [places[bisect_right(places, outside)] for tag in tags
+                  if (places := self.places.get(tag)) and places[-1] > outside]
+        if inside:
+            self._close(min(inside))
 
     def _drawing(self) -> str:
         """svg or math, where new elements belong to one; else empty."""
-        for node in reversed(self.open):
-            if node.tag in ("svg", "math"):
-                return node.tag
-            if node.tag in ("foreignobject", "annotation-xml"):
-                break
-        return ""
+        place = self._nearest(("svg", "math"))
+        return self.open[place].tag if place > self._nearest(("foreignobject", "annotation-xml")) else ""
 
     def _place(self, node: Node, attrs: list[tuple[str, str | None]]) -> None:
         """Sets what depends on the elements around a node."""
@@ -118,22 +135,25 @@ class TreeBuilder(HTMLParser):
         if tag in IMPLIED:
             self._end(*IMPLIED[tag])
         elif tag not in INVISIBLE and tag not in VOID and self.open[-1].tag == "head":
-            self.open.pop()                                         # content ends a head that was left open
+            self._close(len(self.open) - 1)                         # content ends a head that was left open
         node = Node(tag, _is_hidden(tag, attrs))
         if tag == "ol":
             start = dict(attrs).get("start") or ""
             node.start = int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1
+        elif tag in ("td", "th"):
+            given = dict(attrs)
+            node.spans = _whole(given.get("rowspan"), 0, 65534), _whole(given.get("colspan"), 1, 1000)
         self._place(node, attrs)
         self.open[-1].children.append(node)
         if tag not in VOID:
-            self.open.append(node)
+            self._open(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # The slash has no meaning in HTML, but ends an element of a drawing or a formula.
         ends = tag not in VOID and (tag in ("svg", "math") or bool(self._drawing()))
         self.handle_starttag(tag, attrs)
         if ends and self.open[-1].tag == tag:
-            self.open.pop()
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if self.open[-1].tag == "textarea" and tag != "textarea":
@@ -141,12 +161,10 @@ class TreeBuilder(HTMLParser):
         elif tag == "br":
             self.open[-1].children.append(Node("br"))
         elif tag not in ("html", "body"):
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i].tag == tag:
-                    del self.open[i:]
-                    break
-                if self.open[i].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                    break                                           # an end tag doesn't reach out of its cell
+            place = self._nearest((tag,))
+            reaches = tag in ("table", "tr", "tbody", "thead", "tfoot") or place >= self._nearest(("td", "th", "table"))
+            if place and reaches:                                   # other end tags don't reach out of their cell
+                self._close(place)
 
     def handle_comment(self, data: str) -> None:
         if self.open[-1].tag == "textarea":
@@ -196,24 +214,64 @@ class Canvas:
         return "".join(self.parts)
 
 
-def _table_text(rows: list[list[str]]) -> str:
-    """Rows of short cells on a line each, with aligned columns; the cells of other rows as blocks below each other.
+Cell = tuple[str, int, int]                                         # text, rows and columns
+
+
+def _grid(rows: list[list[Cell]]) -> list[list[tuple[int, int, str]]]:
+    """The first column, the column after the last one and the text of each cell.
 
-    A cell is short if it has one line of up to LINE characters. Padding to wider
-    cells would make a table's text grow with the square of its size.
+    Cells take the first columns that no cell above still covers. Columns in
+    which no cell starts are left out.
     """
-    rows = [[cell.strip("\n") if cell.strip() else "" for cell in row] for row in rows if any(cell.strip() for cell in row)]
-    short = [all("\n" not in cell and len(cell) <= LINE for cell in row) for row in rows]
-    widths: list[int] = []
-    for row in (r for r, s in zip(rows, short) if s):
-        widths.extend([0] * (len(row) - len(widths)))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], len(cell))
+    placed, covered = [], {}                                        # column -> the row from which it is free again
+    for y, row in enumerate(rows):
+        x, cells = 0, []
+        for text, down, across in row:
+            while covered.get(x, 0) > y:
+                x += 1
+            cells.append((x, x + across, text))
+            if down != 1:                                           # 0 rows: all that are left
+                covered.update(dict.fromkeys(range(x, x + across), y + down if down else len(rows)))
+            x += across
+        placed.append(cells)
+    starts = sorted({x for cells in placed for x, _, _ in cells})
+    return [[(bisect_left(starts, x), bisect_left(starts, end), text) for x, end, text in cells] for cells in placed]
+
+
+def _table_text(rows: list[list[Cell]]) -> str:
+    """Rows of one-line cells on a line each, with aligned columns; the cells of other rows as blocks below each other.
+
+    Columns are padded to at most LINE characters. A wider cell stands in its row
+    and moves only what follows it there.
+    """
+    grid = [[(x, end, text.strip("\n") if text.strip() else "") for x, end, text in cells] for cells in _grid(rows)]
+    grid = [cells for cells in grid if any(text for _, _, text in cells)]
+    single = [all("\n" not in text for _, _, text in cells) for cells in grid]
+    widths = [0] * max((end for cells in grid for _, end, _ in cells), default=0)
+    aligned = [cell for cells, line in zip(grid, single) if line for cell in cells if len(cell[2]) <= LINE]
+    for x, end, text in sorted(aligned, key=lambda cell: cell[1] - cell[0]):
+        # A cell over several columns widens the last of them if they are too narrow for it.
+        room = sum(widths[x:end]) + 2 * (end - x - 1)
+        widths[end - 1] += max(0, len(text) - room)
+    begins = [0]
+    for width in widths:
+        begins.append(begins[-1] + width + 2)
     parts: list[str] = []
-    for i, row in enumerate(rows):
+    for i, cells in enumerate(grid):
         if i:
-            parts.append("\n" if short[i - 1] and short[i] else "\n\n")
-        parts.append("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() if short[i] else "\n\n".join(filter(None, row)))
+            parts.append("\n" if single[i - 1] and single[i] else "\n\n")
+        if not single[i]:
+            parts.append("\n\n".join(text for _, _, text in cells if text))
+            continue
+        line, shift, at = [], 0, 0                                  # how far wide cells have moved the rest
+        for x, _, text in cells:
+            if text:
+                gap = begins[x] + shift - at
+                if at and gap < 2:
+                    shift, gap = shift + 2 - gap, 2
+                line += [" " * gap, text]
+                at += gap + len(text)
+        parts.append("".join(line))
     return "".join(parts)
 
 
@@ -294,7 +352,7 @@ def render(root: Node) -> str:
             text = canvases.pop().result()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(text)
+            tables[-1][-1].append((text, *node.spans))
         elif tag == "table":
             canvas.lines(_table_text(tables.pop()))
             canvas.gap(2)
@@ -327,7 +385,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     All visible text stays, menus, footers, formulas, labels of drawings and the
     contents of form fields too. Scripts, styles, the head, options not chosen and
     elements that are hidden by attribute or inline style don't. A null or empty
-    page gives an empty text; other columns are ignored.
+    page gives an empty text, repeated rows give one row each, and an empty table
+    an empty result. Other columns are ignored.
     """
     types = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
     return pages.select("page_id", "url", "html").mapInArrow(

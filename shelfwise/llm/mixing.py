@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import stored
+from shelfwise.llm.storage import numbered_columns, stored
 
 LEVELS = ("domain", "lang", "source")
 PARTS = 4096                     # of a source's seeded order; only one part is sorted
@@ -56,7 +56,11 @@ def share_budget(nodes: DataFrame, parents: list[str], level: str) -> DataFrame:
 
 def source_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], budget: float, epochs: int) -> DataFrame:
     """(domain, lang, source, tokens, share) for leaves with their tokens."""
-    leaves = leaves.withColumn("supply", F.col("tokens") * float(epochs))
+    # What no weight admits is no supply, so that its share goes to others from the start.
+    admitted = F.lit(True)
+    for level in LEVELS:
+        admitted &= _weight(level, weights.get(level, {})) > 0
+    leaves = leaves.withColumn("supply", F.when(admitted, F.col("tokens") * float(epochs)).otherwise(0.0))
     above = None
     for depth, level in enumerate(LEVELS):
         parents = list(LEVELS[:depth])
@@ -80,13 +84,18 @@ def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]] | None = N
     document, such as a column of exact token counts. Without it, budgets and
     n_tokens are estimates of four bytes to a token, so shares in a tokenizer's
     own tokens differ somewhat from the weights. Null names are a group of their
-    own. Documents without tokens cost nothing and stay with their source.
+    own. Documents without tokens cost nothing and stay with their source. Columns
+    n_tokens and epoch of `docs` are replaced; all others pass through, whatever
+    their names. Repeated rows are documents of their own that are taken together.
     """
-    measure = about_tokens() if tokens is None else tokens
-    named = docs if "domain" in docs.columns else docs.withColumn("domain", length_domain())
-    keys = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") for c in LEVELS]
-    sized = named.select("*", *keys, measure.alias("_tokens"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order"))
-    slim = stored(sized.select(*[F.col(f"_{c}").alias(c) for c in LEVELS], F.col("_tokens").alias("tokens"), "_order"), "sizes")
+    added = {"n_tokens": about_tokens() if tokens is None else tokens}
+    if "domain" not in docs.columns:
+        added["domain"] = length_domain()
+    kept = [c for c in docs.columns if c not in ("n_tokens", "epoch")]
+    sized, name = numbered_columns(docs.select(*[F.col(f"`{c}`") for c in kept], *[x.alias(c) for c, x in added.items()]))
+    keys = [F.coalesce(F.col(name[c]).cast("string"), F.lit("")).alias(f"_{c}") for c in LEVELS]
+    sized = sized.select("*", *keys, F.xxhash64(F.lit(seed), name["doc_id"], name["text"]).alias("_order"))
+    slim = stored(sized.select(*[F.col(f"_{c}").alias(c) for c in LEVELS], F.col(name["n_tokens"]).alias("tokens"), "_order"), "sizes")
 
     leaves = stored(slim.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), "sources")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
@@ -116,7 +125,6 @@ def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]] | None = N
     now_part = F.shiftrightunsigned(now, 52)
     more = F.coalesce((now_part < F.col("end_part")) | ((now_part == F.col("end_part")) & (now <= F.col("end_turn"))), F.lit(False))
     times = F.col("passes") + more.cast("int")
-    added = [c for c in ("domain",) if c not in docs.columns]
-    own = [c for c in docs.columns if c not in ("n_tokens", "epoch")]
+    shown = [*kept, *[c for c in ("domain",) if c in added], "n_tokens"]
     return (sized.join(plan, [f"_{c}" for c in LEVELS]).withColumn("_times", times).where("_times > 0")
-            .select(*own, *added, F.col("_tokens").alias("n_tokens"), F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch")))
+            .select(*[F.col(name[c]).alias(c) for c in shown], F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import shingles
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.storage import stored
+from shelfwise.llm.storage import numbered_columns, stored
 
 # 32 bands of 4 coordinates miss a pair of similarity 0.8 with a chance of 5e-8.
 BANDS, ROWS = 32, 4
@@ -228,10 +228,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` with one document of each near-duplicate group.
 
-    Of rows that repeat both doc_id and text, one stays. All columns pass through.
+    Of rows that repeat both doc_id and text, one stays. All columns pass through,
+    whatever their names; null and empty texts stay.
     """
     found = near_duplicates(docs, words, percent).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    kept = hashed.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")))
-    return kept.dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("id_hash")).distinct()
+    plain, name = numbered_columns(docs)
+    hashed = plain.withColumn("hash", F.xxhash64(name["text"]))
+    kept = hashed.join(found, F.col(name["doc_id"]).cast("long").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("id_hash")))
+    return kept.dropDuplicates(["id", "id_hash"]).select(*name.values()).toDF(*docs.columns)

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame
 from shelfwise.sources.tables import new_run_dir
 
 
+def numbered_columns(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """`df` with columns c0, c1, ... and the new name of each, so that none clashes with names used inside."""
+    names = {name: f"c{i}" for i, name in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """`df` written as Parquet to a new shared folder and read again.
 

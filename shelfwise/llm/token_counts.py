@@ -124,6 +124,13 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
 
 
+def _read(column: pa.Array) -> pa.Array:
+    """Texts as the model reads them: the mark that stands for a space in its pieces is a space in a text too."""
+    import pyarrow.compute as pc
+
+    return pc.replace_substring(column, "▁", " ")
+
+
 def spaced(column: pa.Array) -> pa.Array:
     """Texts with the space that the model puts before each text that isn't empty."""
     import pyarrow.compute as pc
@@ -152,7 +159,7 @@ def _count(model_path: str, limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(model_path)
         for batch in batches:
-            for first, end, data, offsets in text_slices(spaced(batch.column("text")), SLICE_BYTES, 1 << 20):
+            for first, end, data, offsets in text_slices(spaced(_read(batch.column("text"))), SLICE_BYTES, 1 << 20):
                 numbers, words, per_text = distinct_segments(data, offsets, _cuts)
                 each = counter.totals_of(words)[numbers]
                 totals = row_sums(each, per_text)
@@ -201,7 +208,7 @@ def _every_prefix(model_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(model_path)
         for batch in batches:
-            for first, end, data, offsets in text_slices(spaced(batch.column("text")), SLICE_BYTES, 1 << 20):
+            for first, end, data, offsets in text_slices(spaced(_read(batch.column("text"))), SLICE_BYTES, 1 << 20):
                 numbers, words, per_text = distinct_segments(data, offsets, _cuts)
                 inner = [np.array(counter.prefixes(w), np.int32) for w in words]
                 rows, at = [], 0

@@ -24,7 +24,7 @@ from shelfwise.llm.quality import good_documents, quality_scores
 from shelfwise.llm.token_counts import prefix_token_counts, token_counts
 from shelfwise.llm.vector_duplicates import vector_duplicates
 
-ODD_TEXTS = [None, "", " ", "\n\n", "word", "a  b\n c\t", "日本語 ▁x 🙂", "don't l'été <|endoftext|> X|y", "long" * 3000, "same text here", "same text here"]
+ODD_TEXTS = [None, "", " ", "\n\n", "▁ 1", "a▁ ▁b ▁", "word", "a  b\n c\t", "日本語 ▁x 🙂", "don't l'été <|endoftext|> X|y", "long" * 3000, "same text here", "same text here"]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 WORDS = [a + b for a in "ba ce di fo gu".split() for b in "la me ni po ru ta".split()]
 
@@ -211,6 +211,43 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     assert out.select("doc_id", "epoch").exceptAll(again.select("doc_id", "epoch")).count() == 0
 
 
+def test_weights_of_zero_leave_their_share_to_siblings(spark):
+    rows = [(i, "x" * 400, ("en", "fr")[i % 2], f"s{i % 4}") for i in range(400)]
+    out = mix_sources(_docs(spark, rows), {"lang": {"fr": 0.0}, "source": {"s0": 0.0, "s2": 3.0}}, fraction=0.2, epochs=1)
+    taken = {(r.lang, r.source): r.n for r in out.groupBy("lang", "source").agg(F.sum("n_tokens").alias("n")).collect()}
+    assert taken == {("en", "s2"): 8000}
+    by_domain = _docs(spark, rows).withColumn("domain", F.when(F.col("source") == "s0", "a").otherwise("b"))
+    out = mix_sources(by_domain, {"source": {"s0": 0.0}, "domain": {"a": 9.0}}, fraction=0.7, epochs=1)
+    assert out.agg(F.sum("n_tokens")).first()[0] == 28000
+
+
+CLASHING = ["_id", "_text", "_hash", "_lines", "_tokens", "_order", "_lang", "hash", "id", "shared", "rest", "line", "passes", "label", "c0", "c3"]
+
+
+def _clashing(spark, rows):
+    """Documents with columns that have names used inside, each with a value of its own."""
+    own = [F.concat(F.lit(f"{c} "), F.col("doc_id").cast("string")).alias(c) for c in CLASHING]
+    return _docs(spark, rows).select("*", *own, F.lit(-1).alias("epoch"), F.lit(-2).alias("n_tokens"), F.lit(-3).alias("n_removed"))
+
+
+def _untouched(out):
+    for r in out.select("doc_id", *CLASHING, "score").collect():
+        assert list(r)[1:] == [f"{c} {r.doc_id}" for c in CLASHING] + ["own"]
+
+
+def test_columns_of_any_name_pass_through(spark):
+    notice = "A made-up notice that all the sites share."
+    docs = _clashing(spark, [(i, f"text number {i} with {i % 7} words of its own\n{notice}", "en", f"s{i}") for i in range(30)])
+    clean = without_boilerplate(docs)
+    assert clean.columns == docs.columns and clean.agg(F.sum("n_removed")).first()[0] == 29
+    single = without_near_duplicates(docs.union(docs))
+    assert single.columns == docs.columns and {r.epoch for r in single.collect()} == {-1}
+    mixed = mix_sources(docs, epochs=1)
+    assert {r.epoch for r in mixed.collect()} == {0} and mixed.count() == 30
+    for out in (clean, single, mixed):
+        _untouched(out)
+
+
 @pytest.mark.parametrize("html, text", [
     ("<p>One<p>Two<ul><li>a<li>b</ul>", "One\n\nTwo\n\n- a\n- b"),
     ("<head><title>t</title><style>p{}</style><body>x<script>y</script><span hidden>z</span><b style='display: none'>w</b>", "x"),
@@ -220,7 +257,10 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     ("<table><tr><td>k<td>v<tr><td><table><tr><td>a<td>1<tr><td>bcd<td>2</table><tr><td>long<td>w</table>",
      "k     v\n\na    1\nbcd  2\n\nlong  w"),
     (f"<table><tr><td>{'x' * 60}<td>1<tr><td>y<td>2</table>", f"{'x' * 60}  1\ny{' ' * 61}2"),
-    (f"<table><tr><td>{'x' * 900}<td>1<tr><td>y<td>2</table>", f"{'x' * 900}\n\n1\n\ny  2"),
+    (f"<table><tr><td>{'x' * 900}<td>1<td>a<tr><td>y<td>2<td>b</table>", f"{'x' * 900}  1  a\ny  2  b"),
+    ("<table><tr><td rowspan=2>Both<td>a<td>1<tr><td>bcd<td>2<tr><td>c<td>e<td>3</table>", "Both  a    1\n      bcd  2\nc     e    3"),
+    ("<table><tr><th colspan=2>Wide title<th>N<tr><td>a<td>b<td>1<tr><td colspan=900>rest</table>", "Wide title  N\na  b        1\nrest"),
+    ("<table><tr><td rowspan=0>x<td>1<tr><td>2<tr><td>3<td rowspan=x>4</table>", "x  1\n   2\n   3  4"),
     ("<p>So <math><semantics><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>x=\\frac12</annotation></semantics></math>.",
      "So x= 1 2 ."),
     ("<p>a<svg><title>t</title><defs/><desc>d</desc><defs><text>e</text></defs><path d='M0'/><text>North</text><text>South</text></svg>b",
@@ -229,6 +269,7 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     ("<select><option disabled>Pick<optgroup label=g><option>A<option>B</select>", "A"),
     ("<select multiple><optgroup label=g><option>A<option>B</select>", "g\nA\nB"),
     ("<p>Code<textarea>\n<b>x</b>\n  y &lt;</textarea>end", "Code <b>x</b>\n  y < end"),
+    ("<p>a<table><tr><td>" + "<div>" * 100_000 + "deep", "a\n\ndeep"), ("<ul><li>a<b><li>c</ul></b></i>d", "- a\n- c\n\nd"),
     (None, ""), ("", ""), ("</p></table><td>a</li>", "a"), ("<div>" * 5000 + "deep", "deep"), ("a < b <", "a < b <")])
 def test_visible_text(html, text):
     assert visible_text(html) == text
