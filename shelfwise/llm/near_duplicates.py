@@ -33,6 +33,7 @@ BANDS, ROWS = 32, 4
 SKETCH = 512
 ERRORS = 4
 CHUNK = 256                      # members of a bucket in a block, about
+SALTS = 64                       # parts into which the copies of a text are dealt
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -172,7 +173,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         _signatures(words), "doc_id long, text_hash long, set_id long, n_shingles long, bands array<long>, sketch binary"),
         "sketches")
 
-    entries = rows.select("set_id", F.explode("bands").alias("band"))
+    # Equal texts become one row here, before tasks deal them out again, however many copies there are.
+    salt = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SALTS)).cast("int")
+    classes = stored(rows.where("set_id is not null").groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("r"), F.first("bands").alias("bands"), F.collect_set(salt).alias("salts")), "classes")
+
+    entries = classes.select("set_id", F.explode("bands").alias("band"))
     order = F.xxhash64("set_id", "band")      # another hub in each band
     hubs = (entries.groupBy("band")
             .agg(F.min(F.struct(order.alias("o"), "set_id")).alias("hub"), F.min("set_id").alias("low"),
@@ -180,8 +186,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .where("low != high").select("band", F.col("hub.set_id").alias("hub")))
     shared = stored(entries.join(hubs, "band").groupBy("band", "set_id").agg(F.min("hub").alias("hub")), "buckets")
 
-    chosen = (shared.select("set_id").distinct().join(rows, "set_id")
-              .groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("r"))
+    chosen = (classes.join(shared.select("set_id").distinct(), "set_id", "left_semi")
               .select("set_id", F.col("r.doc_id").alias("rep_id"), F.col("r.text_hash").alias("rep_hash")))
     sets = stored(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("rep_id")) & (F.col("text_hash") == F.col("rep_hash")))
                   .select("set_id", "text").mapInArrow(_sets(words), "set_id long, shingles binary"), "shingles")
@@ -201,8 +206,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                           F.sum("n").alias("size"))
                .where("k > 1 and size > 2")
                .select("band", F.col("most.root").alias("main"), F.ceil(F.col("size") / CHUNK).alias("chunks")))
-    sketches = rows.where("set_id is not null").join(chosen, "set_id").where(
-        F.col("doc_id").eqNullSafe(F.col("rep_id")) & (F.col("text_hash") == F.col("rep_hash"))).select("set_id", "bands", "sketch")
+    # A repeated row has the sketch of the row that it repeats.
+    sketches = (rows.join(chosen.drop("set_id"), F.col("doc_id").eqNullSafe(F.col("rep_id")) & (F.col("text_hash") == F.col("rep_hash")))
+                .select("set_id", "bands", "sketch").dropDuplicates(["set_id"]))
     member = stored(member.join(largest, "band").join(sketches, "set_id").select(
         "band", "main", F.pmod(F.xxhash64("set_id"), "chunks").alias("chunk"),
         F.struct("set_id", "root", (F.col("set_id") == F.col("hub")).alias("is_hub"), "bands", "sketch").alias("m")), "members")
@@ -216,11 +222,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if more.head(1):
         roots = connected_components(links.unionByName(more))
 
-    named = (rows.join(roots, F.col("set_id") == F.col("node"), "left")
-             .select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root")))
-    least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    named = (classes.join(roots, F.col("set_id") == F.col("node"), "left")
+             .select("set_id", "salts", F.col("r.doc_id").alias("low"), F.coalesce("root", "set_id").alias("root")))
+    least = named.groupBy("root").agg(F.min("low").alias("least"))
+    # A class's name goes to each of its salts, so its copies meet it in many tasks.
+    names = named.join(least, "root").select("set_id", F.explode("salts").alias("salt"), "least")
     component = F.coalesce("least", "doc_id")
-    return named.join(least, "root", "left").select(
+    return rows.select("doc_id", "text_hash", "n_shingles", "set_id", salt.alias("salt")).join(names, ["set_id", "salt"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
 

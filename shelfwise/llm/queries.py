@@ -15,6 +15,7 @@ from shelfwise.llm.nearest import top_inner_products
 from shelfwise.llm.packing import pack
 from shelfwise.llm.quality import quality_scores
 from shelfwise.llm.sharding import shuffled_into_shards
+from shelfwise.llm.storage import settled
 from shelfwise.llm.token_counts import token_counts
 from shelfwise.llm.vector_duplicates import vector_duplicates
 from shelfwise.llm.whitening import whitened_vectors
@@ -49,7 +50,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their shingles of four words."""
-    return near_duplicates(_table(spark, folder, "documents"), words=4, percent=80)
+    return settled(spark, lambda: near_duplicates(_table(spark, folder, "documents"), words=4, percent=80), "similar-documents")
 
 
 def visible_page_texts(spark: SparkSession, folder: str) -> DataFrame:

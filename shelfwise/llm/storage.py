@@ -2,11 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.sources.tables import new_run_dir
 
 
+#: Tables written since the innermost `settled` began.
+_written: ContextVar[list[str]] = ContextVar("written", default=[])
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Removes tables that `stored` wrote in this run."""
+    for path in paths:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def settled(spark: SparkSession, make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The table that `make` returns, stored, without the intermediate tables that it took."""
+    before = _written.set([])
+    try:
+        result = stored(make(), label)
+        *used, kept = _written.get()
+        remove_tables(spark, used)
+    finally:
+        _written.reset(before)
+    _written.get().append(kept)
+    return result
+
+
 def numbered_columns(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """`df` with columns c0, c1, ... and the new name of each, so that none clashes with names used inside."""
     names = {name: f"c{i}" for i, name in enumerate(df.columns)}
@@ -20,5 +47,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     computation, and Spark knows the true size when it picks a join.
     """
     path = new_run_dir(df.sparkSession, label)
+    _written.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

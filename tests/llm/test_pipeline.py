@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from shelfwise.llm.storage import stored
+from shelfwise.llm.storage import settled, stored
 from shelfwise.sources.tables import new_run_dir
 
 NOTICE = "All the made-up rights of this site are reserved."
@@ -45,6 +46,17 @@ def test_each_stage_takes_what_the_one_before_kept(spark):
     assert {r.doc_id for r in run(spark, folder).collect()} == seen["packing"]
 
 
+def test_intermediate_tables_are_removed(spark):
+    made = []
+
+    def make():
+        step = stored(spark.range(3), "t-step")
+        made.extend(step.inputFiles())
+        return step.where("id > 0")
+    kept = settled(spark, make, "t-result")
+    assert kept.count() == 2 and made and not any(os.path.exists(f.removeprefix("file://")) for f in made)
+
+
 def test_odd_and_empty_documents(spark):
     odd = [(1, None, None), (2, "", "s1"), (3, "one", "s1"), (3, "one", "s1"), (None, "two words", None)]
     for rows in (odd, []):
