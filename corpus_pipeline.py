@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept. `run` writes every
 stage's result to the cluster's shared folder, so a stage never repeats the work
-of an earlier one:
+of an earlier one, and removes the tables that it took on the way:
 
     from corpus_pipeline import run
     run(spark, "/data/corpus").write.parquet("/data/sequences")
@@ -12,6 +12,8 @@ The folder holds documents.parquet and labels.parquet.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.boilerplate import without_boilerplate
@@ -20,7 +22,7 @@ from shelfwise.llm.near_duplicates import without_near_duplicates
 from shelfwise.llm.packing import pack
 from shelfwise.llm.quality import good_documents
 from shelfwise.llm.queries import LANGUAGE_WEIGHTS
-from shelfwise.llm.storage import stored
+from shelfwise.llm.storage import settled
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,5 +63,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents."""
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = settled(spark, partial(stage, spark, docs, folder), name.replace(" ", "-"))
     return docs
