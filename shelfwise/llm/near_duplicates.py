@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import shingles
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.segments import release_memory
 from shelfwise.llm.storage import numbered_columns, stored
 
 # 32 bands of 4 coordinates miss a pair of similarity 0.8 with a chance of 5e-8.
@@ -68,6 +69,7 @@ def _signatures(words: int):
                      pa.array(shingles.mix(total + counts.astype(np.uint64)).view(np.int64), mask=counts == 0),
                      pa.array(counts.astype(np.int64)), bands, pa.array([x.tobytes() for x in short], pa.binary())],
                     ["doc_id", "text_hash", "set_id", "n_shingles", "bands", "sketch"])
+        release_memory()
     return run
 
 
@@ -103,6 +105,7 @@ def _similar(percent: int):
                 linked = pa.array(100 * common >= percent * (n + m - common))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("a").filter(linked), batch.column("b").filter(linked)], ["a", "b"])
+        release_memory()
     return run
 
 
@@ -146,6 +149,7 @@ def _possible(percent: int):
                     right.append(b.ids[q[here]])
             left, right = np.concatenate(left), np.concatenate(right)
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+        release_memory()
     return run
 
 

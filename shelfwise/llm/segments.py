@@ -7,6 +7,7 @@ segments, so work per word turns into an array lookup.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
 import numpy as np
@@ -15,6 +16,14 @@ import pyarrow as pa
 SLICE_BYTES = 8 << 20
 
 
+def release_memory() -> None:
+    """Gives back to the system what finished tasks of this Python worker have freed; workers outlive tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)          # not every system has it
+    if trim:
+        trim(0)
+
+
 def distinct_segments(data: np.ndarray, offsets: np.ndarray,
                       cuts: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, list[str], np.ndarray]:
     """(number of each segment's text, the distinct texts, segments per row).
