@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.segments import SLICE_BYTES, distinct_segments, row_sums
+from shelfwise.llm.segments import SLICE_BYTES, distinct_segments, release_memory, row_sums
 from shelfwise.llm.shingles import text_slices
 from shelfwise.llm.storage import stored
 from shelfwise.llm.token_counts import model_file
 
-REMEMBERED_WORDS = 1_000_000      # per Python worker; then its memory starts anew
+REMEMBERED_WORDS = 250_000        # in each of two generations: some 100 MB per Python worker
 ROWS_PER_SALT = 100_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -54,16 +54,22 @@ def _byte_characters() -> dict[int, str]:
 
 
 class WordIds:
-    """Token ids of words, each distinct word encoded once."""
+    """Token ids of words, encoded once for as long as a word keeps coming up.
+
+    A full memory becomes the older generation, from which words move on when
+    they are met again; words not met since are forgotten with it.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.bytes = _byte_characters()
+        self.known, self.ids, self.ends = {}, array("i"), array("q", [0])
         self._start()
 
     def _start(self) -> None:
+        self.older = self.known, self.ids, self.ends
         self.known: dict[str, int] = {}
         self.ids, self.ends = array("i"), array("q", [0])
 
@@ -81,9 +87,11 @@ class WordIds:
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             self._start()
         known, ids, ends = self.known, self.ids, self.ends
+        before, before_ids, before_ends = self.older
         for word in words:
             if word not in known:
-                ids.extend(self._encode(word))
+                at = before.get(word)
+                ids.extend(self._encode(word) if at is None else before_ids[before_ends[at]:before_ends[at + 1]])
                 known[word] = len(ends) - 1
                 ends.append(len(ids))
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
@@ -130,6 +138,7 @@ def _pieces(path: str, capacity: int, closing: int):
                      pa.array(start), pa.array(length),
                      pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(begin, begin + length)], pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
+        release_memory()
     return run
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.llm import packing
 from shelfwise.llm.boilerplate import without_boilerplate
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.html_text import visible_text
@@ -21,7 +22,7 @@ from shelfwise.llm.near_duplicates import near_duplicates, without_near_duplicat
 from shelfwise.llm.nearest import top_inner_products
 from shelfwise.llm.packing import pack, plan_best_fit
 from shelfwise.llm.quality import good_documents, quality_scores
-from shelfwise.llm.token_counts import prefix_token_counts, token_counts
+from shelfwise.llm.token_counts import model_file, prefix_token_counts, token_counts
 from shelfwise.llm.vector_duplicates import vector_duplicates
 
 ODD_TEXTS = [None, "", " ", "\n\n", "▁ 1", "a▁ ▁b ▁", "word", "a  b\n c\t", "日本語 ▁x 🙂", "don't l'été <|endoftext|> X|y", "long" * 3000, "same text here", "same text here"]
@@ -292,3 +293,16 @@ def test_odd_and_empty_tables(spark):
         assert kept.columns == docs.columns and kept.where("text = 'same text here'").count() == min(n, 1)
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_duplicates(none).count() == top_inner_products(none).count() == 0
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    """Ids stay the tokenizer's own when words move between generations or drop out."""
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 8)
+    words = packing.WordIds(str(model_file(None, "word_bpe_49k.json")))
+    texts = ["the cat sat on", "a mat, the cat", "naïve 1234 words here", "the cat again", "on a mat", "sat 1234", ""] * 3
+    for text in texts:
+        raw = np.frombuffer(text.encode(), np.uint8)
+        ids, counts = words.texts(raw, np.array([0, len(raw)]), 0)
+        assert ids.tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert counts.tolist() == [len(ids)]
+        assert len(words.known) <= 8
