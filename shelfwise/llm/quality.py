@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from shelfwise.llm.segments import release_memory
 from shelfwise.llm.shingles import text_slices, word_hashes
 
 TRAINING_DOCUMENTS = 6_000       # at most so many labelled documents are learned from
@@ -194,6 +195,7 @@ def _score(model: LineLabeller):
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(i)[first:end] for i in others], pa.array(model.scores(data, offsets))],
                     [*[batch.schema.names[i] for i in others], "score"])
+        release_memory()
     return run
 
 

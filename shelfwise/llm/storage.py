@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.sources.tables import new_run_dir
 
+BATCH_BYTES = 16 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 #: Tables written since the innermost `settled` began.
 _written: ContextVar[list[str]] = ContextVar("written", default=[])
@@ -40,6 +43,21 @@ def numbered_columns(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     return df.toDF(*names.values()), names
 
 
+@contextmanager
+def bounded_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, Python workers get rows in batches of some 16 MB. Spark counts rows
+    alone unless told otherwise, and 10,000 long texts or blocks of vectors fill a
+    worker. A limit that the session already has stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """`df` written as Parquet to a new shared folder and read again.
 
@@ -48,5 +66,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, label)
     _written.get().append(path)
-    df.write.parquet(path)
+    with bounded_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
