@@ -5,6 +5,11 @@ inequality, the largest difference between a query's and a candidate's pivot
 distances bounds their distance from below, and so their inner product from
 above: 2 <q, x> = |q|^2 + |x|^2 - |q - x|^2. A query evaluates candidates in the
 order of that bound and stops when the next bound is below its k-th best score.
+
+The same holds for whole blocks. Vectors near the same pivot share a block, which
+keeps the range of its distances to each pivot. A query's k-th best score within
+a sample is a score that its results reach at least. A block of queries meets
+only the blocks of candidates whose ranges leave room for such a score.
 """
 
 from __future__ import annotations
@@ -13,19 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import stored
 from shelfwise.llm.vectors import matrix, usable
 
 PIVOTS = 32
-SAMPLE = 2_000               # vectors among which pivots are looked for; any pivots give right results
-BLOCK = 8192                 # candidates in a block
+SAMPLE = 2_000               # vectors that give pivots and least scores; any sample gives right results
+BLOCK = 4096                 # candidates in a block
 QUERIES = 512                # queries in a block
 STEP = 64                    # candidates evaluated between two looks at the bound
-_PACKED = "block long, ids binary, vectors binary, pivots binary"
+_PACKED = "ids binary, vectors binary, pivots binary, least binary, low array<double>, high array<double>, reach double"
+_CELL = ["cell", "away", "vec_id"]
 
 
 def choose_pivots(points: np.ndarray, count: int = PIVOTS) -> np.ndarray:
@@ -40,24 +45,62 @@ def choose_pivots(points: np.ndarray, count: int = PIVOTS) -> np.ndarray:
     return points[chosen]
 
 
-def _pack(pivots: np.ndarray, scale: float, size: int):
+def _cells(pivots: np.ndarray, scale: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                x = np.floor(scale * matrix(batch.column("embedding")))
+                table = np.stack([np.linalg.norm(x - p, axis=1) for p in pivots])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(table.argmin(axis=0).astype(np.int32)), pa.array(table.min(axis=0)), *batch.columns],
+                    [*_CELL[:2], *batch.schema.names])
+    return run
+
+
+def least_scores(ids: np.ndarray, x: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """Each query's k-th best score within the sample, itself left out; -inf where the sample has fewer."""
+    if len(sample) < k:
+        return np.full(len(x), -np.inf)
+    scores = x @ sample.T
+    scores[ids[:, None] == sample_ids] = -np.inf
+    return np.partition(scores, -k, axis=1)[:, -k]
+
+
+def _pack(pivots: np.ndarray, scale: float, size: int, sample: tuple[np.ndarray, np.ndarray, int] | None = None):
+    """Blocks of candidates or, with a sample (ids, vectors, k), of queries.
+
+    A query q and a candidate x can score s only if |q - x|^2 <= |x|^2 + |q|^2 - 2 s.
+    `reach` is the block's largest share of the right side.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, len(batch), size):
-                part, number = batch.slice(start, size), number + 1
-                x = np.floor(scale * matrix(part.column("embedding")))
+                part = batch.slice(start, size)
+                ids, x = part.column("vec_id").to_numpy(), np.floor(scale * matrix(part.column("embedding")))
                 table = np.stack([np.linalg.norm(x - p, axis=1) for p in pivots])
+                least = least_scores(ids, x, *sample) if sample else np.zeros(0)
+                squares = (x ** 2).sum(axis=1)
+                reach = squares - 2 * least if sample else squares
+                reach = (reach + 1e-9 * squares + 1e-3).max()          # rounding never hides a block
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), *[pa.array([a.tobytes()], pa.binary())
-                                           for a in (part.column("vec_id").to_numpy(), x, table)]],
-                    ["block", "ids", "vectors", "pivots"])
+                    [*[pa.array([a.tobytes()], pa.binary()) for a in (ids, x, table, least)],
+                     pa.array([table.min(axis=1)]), pa.array([table.max(axis=1)]), pa.array([reach])],
+                    ["ids", "vectors", "pivots", "least", "low", "high", "reach"])
     return run
 
 
+def _within_reach(pivots: int) -> Column:
+    """Whether a block of candidates can hold one of the k best of a block of queries."""
+    gaps = [gap for i in range(pivots) for gap in (F.col("q_low")[i] - F.col("high")[i], F.col("low")[i] - F.col("q_high")[i])]
+    return F.pow(F.greatest(F.lit(0.0), F.lit(0.0), *gaps), F.lit(2.0)) <= F.col("reach") + F.col("q_reach")
+
+
 def best_of_block(query: np.ndarray, query_pivots: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                  squares: np.ndarray, pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of one query's k best candidates in a block, ties to the smaller id."""
+                  squares: np.ndarray, pivots: np.ndarray, k: int, least: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of one query's k best candidates in a block, ties to the smaller id.
+
+    Candidates that score below `least` may be left out.
+    """
     apart = np.zeros(len(ids))
     for distance, pivot in zip(query_pivots, pivots):
         np.maximum(apart, np.abs(pivot - distance), out=apart)
@@ -66,7 +109,7 @@ def best_of_block(query: np.ndarray, query_pivots: np.ndarray, own: np.ndarray,
     bound[own] = -np.inf
     order = np.argsort(-bound)
     places, scores, at = np.zeros(0, np.int64), np.zeros(0), 0
-    while at < len(order) and bound[order[at]] > -np.inf and (len(scores) < k or bound[order[at]] >= scores[-1]):
+    while at < len(order) and bound[order[at]] > -np.inf and bound[order[at]] >= least:
         # Each look takes twice as many as the one before.
         new = order[at:at + max(STEP, at)]
         new = new[bound[new] > -np.inf]
@@ -75,6 +118,8 @@ def best_of_block(query: np.ndarray, query_pivots: np.ndarray, own: np.ndarray,
         scores = np.concatenate([scores, vectors[new] @ query])
         best = np.lexsort((ids[places], -scores))[:k]
         places, scores = places[best], scores[best]
+        if len(scores) == k:
+            least = max(least, scores[-1])
     return places, scores
 
 
@@ -88,8 +133,8 @@ def _search(k: int):
                 pivots = np.frombuffer(row["pivots"]).reshape(-1, len(ids))
                 query_pivots = np.frombuffer(row["q_pivots"]).reshape(-1, len(wanted)).T
                 squares = (vectors ** 2).sum(axis=1)
-                found = [best_of_block(q, p, ids == i, ids, vectors, squares, pivots, k)
-                         for q, p, i in zip(queries, query_pivots, wanted)]
+                found = [best_of_block(q, p, ids == i, ids, vectors, squares, pivots, k, least)
+                         for q, p, i, least in zip(queries, query_pivots, wanted, np.frombuffer(row["q_least"]))]
                 places = np.concatenate([p for p, _ in found])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(wanted, [len(p) for p, _ in found])), pa.array(ids[places]),
@@ -98,6 +143,27 @@ def _search(k: int):
     return run
 
 
+def paired_blocks(rows: DataFrame, every: int, k: int, scale: float) -> DataFrame:
+    """Blocks of queries beside each block of candidates that can hold one of their k best."""
+    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow().combine_chunks()
+    sample_ids = sample["vec_id"].to_numpy()
+    points = np.floor(scale * matrix(sample["embedding"].combine_chunks())) if len(sample) else np.zeros((0, 0))
+    pivots = choose_pivots(points)
+    placed = rows.mapInArrow(_cells(pivots, scale), "cell int, away double, vec_id long, embedding array<double>")
+
+    def packed(part: DataFrame, *how) -> DataFrame:
+        near = part.repartitionByRange(*_CELL).sortWithinPartitions(*_CELL)
+        return near.select("vec_id", "embedding").mapInArrow(_pack(pivots, scale, *how), _PACKED)
+
+    blocks = stored(packed(placed, BLOCK), "candidates")
+    asked = stored(packed(placed.where(F.col("vec_id") % every == 0).dropDuplicates(["vec_id"]),
+                          QUERIES, (sample_ids, points, k)), "queries")
+    # Blocks of queries go to blocks of candidates within reach; no pair of single rows is formed.
+    asked = asked.select(*[F.col(c).alias(f"q_{c}") for c in asked.columns])
+    return blocks.join(asked, _within_reach(len(pivots))).select(
+        "ids", "vectors", "pivots", "q_ids", "q_vectors", "q_pivots", "q_least")
+
+
 def top_inner_products(vectors: DataFrame, every: int = 100, k: int = 10, scale: float = 1024.0) -> DataFrame:
     """For each row whose vec_id is divisible by `every`: the k best of all other vectors.
 
@@ -106,17 +172,12 @@ def top_inner_products(vectors: DataFrame, every: int = 100, k: int = 10, scale:
     smaller vec_id, and fewer candidates than k give fewer rows. Vectors that
     are null, empty or hold a null or non-finite component take no part. A
     query's own vec_id is never its candidate. Rows that repeat a vec_id count
-    once each as candidates.
+    once each as candidates. All vectors that take part have one length.
     """
     rows = stored(vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")), "vectors")
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()["embedding"]
-    pivots = choose_pivots(np.floor(scale * matrix(sample.combine_chunks())) if len(sample) else np.zeros((0, 0)))
-    blocks = stored(rows.mapInArrow(_pack(pivots, scale, BLOCK), _PACKED), "candidates")
-    asked = rows.where(F.col("vec_id") % every == 0).dropDuplicates(["vec_id"]).mapInArrow(_pack(pivots, scale, QUERIES), _PACKED)
-    # Each block of queries goes to each block of candidates; no pair of single rows is formed.
-    asked = asked.select(*[F.col(c).alias(f"q_{c}") for c in ("ids", "vectors", "pivots")])
-    found = blocks.join(asked, F.lit(True)).mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    pairs = paired_blocks(rows, every, k, scale)
+    found = stored(pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long"), "matches")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
