@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.segments import distinct_segments, row_sums
 from shelfwise.llm.shingles import text_slices
-from shelfwise.llm.storage import stored
+from shelfwise.llm.storage import settled, stored
 from shelfwise.llm.token_counts import model_file, spaced
 
 REMEMBERED_WORDS = 500_000       # per Python worker, about 200 MB; then its memory starts anew
@@ -249,8 +249,14 @@ def aligned_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | Non
     """
     paths = model_file(a_path, "byte_bpe_50k.json"), model_file(b_path, "piece_bpe_32k.model")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = stored(rows.mapInArrow(_blocks(*paths, hashed), _BLOCK), "aligned-blocks")
-    wanted = blocks.select("block", F.posexplode("tally").alias("place", "t")).where("t.n > 0").select("block", "place", "t.a", "t.b")
-    counts = (wanted.join(pair_counts(blocks), ["a", "b"]).groupBy("block")
-              .agg(F.collect_list(F.struct("place", "total", "is_best")).alias("counts")))
-    return blocks.drop("tally").join(counts, "block", "left").mapInArrow(_scored, _RESULT)
+
+    def aligned() -> DataFrame:
+        blocks = stored(rows.mapInArrow(_blocks(*paths, hashed), _BLOCK), "aligned-blocks")
+        wanted = (blocks.select("block", F.posexplode("tally").alias("place", "t")).where("t.n > 0")
+                  .select("block", "place", "t.a", "t.b"))
+        counts = (wanted.join(pair_counts(blocks), ["a", "b"]).groupBy("block")
+                  .agg(F.collect_list(F.struct("place", "total", "is_best")).alias("counts")))
+        return blocks.drop("tally").join(counts, "block", "left").mapInArrow(_scored, _RESULT)
+
+    # Stored, so that blocks reach Python a few at a time whatever the session's own batches are.
+    return settled(docs.sparkSession, aligned, "aligned-tokens")

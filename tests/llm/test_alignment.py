@@ -7,9 +7,11 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shelfwise.llm.alignment import aligned_tokens, interval_groups, overlaps
+from shelfwise.llm.storage import stored
 
 TEXTS = [None, "", " ", "\n", "a", "the price of a café au lait", "the  price \t of\r\n\n it  ", "naïve Ünïcode is  odd 　 spaces",
          "日本語のテキスト と 🙂🙂", "a ▁ mark that one model reads as a space", "<s> and <|endoftext|> and <0x0A> are text",
@@ -75,6 +77,15 @@ def test_alignment_matches_a_plain_walk(spark):
     assert hashed == {i: w[6] and hashlib.sha256(w[6].encode()).hexdigest() for i, w in want.items()}
 
 
+def test_large_rows_are_stored_and_scored_a_few_at_a_time(spark):
+    rows = spark.createDataFrame([(i, bytearray(os.urandom(1 << 20))) for i in range(40)], "id long, data binary").coalesce(1)
+    groups = [file.metadata.row_group(i).num_rows for path in stored(rows, "t-large").inputFiles()
+              for file in [pq.ParquetFile(path.removeprefix("file://"))] for i in range(file.num_row_groups)]
+    assert sum(groups) == 40 and max(groups) <= 20
+    found = aligned_tokens(spark.createDataFrame([(1, "one")], "doc_id long, text string"))
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_ids_and_empty_tables(spark):
     rows = spark.createDataFrame([(1, "one"), (1, "one"), (1, None), (None, "two")], "doc_id long, text string")
     got = aligned_tokens(rows)
