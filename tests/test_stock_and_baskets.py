@@ -105,6 +105,15 @@ def test_replayed_policies_match_a_plain_simulation(spark):
     assert got == dict(want) and got["current"][0] == got["proposed"][0] > 0
 
 
+def test_replay_walks_days_with_demand_only(spark):
+    r = retail(spark, store_inventory=[_stock(1, 1, reorder_level=3)], store_sales=[_sale(1, 2, "2026-01-01"), _sale(2, 2, "2026-03-25")])
+    out = policy.reorder_policy_backtest(r)
+    assert "aggregate(demand#" in out._jdf.queryExecution().optimizedPlan().toString()
+    # Two units are missing for four day-ends, and two more on the last day.
+    assert {x.policy: (x.demand_units, x.lost_units, round(x.avg_stock * 84)) for x in out.collect()} == {
+        "current": (4, 0, 3 * 84 - 2 * 4 - 2), "proposed": (4, 2, 84 - 4 - 1)}
+
+
 def test_allocation_follows_demand_in_whole_units(spark):
     stores = [{"store_id": s} for s in ("A", "B", "C", "C")]
     r = retail(spark, stores=stores, store_inventory=[_stock(1, 10, store="A"), _stock(2, -4, store="B"), _stock(3, 3, "P2", "A")],
