@@ -19,7 +19,7 @@ from shelfwise.operators.quality import current_shipment_rows, validated_sales
 from shelfwise.retail import Retail, latest_rows
 from shelfwise.sources.parts import has_parts, read_parts, replace_parts
 from shelfwise.sources.tables import new_run_dir
-from shelfwise.streaming.common import read_feed, run_until_caught_up
+from shelfwise.streaming.common import finished_batches, read_feed, run_until_caught_up
 
 PART = MONTH_PART
 
@@ -45,24 +45,34 @@ def ingest_sales_increment(spark: SparkSession, landing: str, tables: str, targe
     """Load raw sales files that arrived in ``landing`` since the last run.
 
     The file stream's checkpoint records which files were loaded, so each run
-    reads only new ones. Invalid rows go to ``quarantine/batch_id=N`` with a
-    reason; valid rows, with ``sale_date`` as a date, are merged into
-    ``target`` by sale_id (latest recorded_at wins). Store and product ids are
-    checked against the tables under ``tables``. Returns the merged table."""
+    reads only new ones. Checked rows are set aside by batch, and invalid ones go
+    to ``quarantine/batch_id=N`` with a reason. Once the run has caught up, the
+    valid rows, with ``sale_date`` as a date, are merged into ``target`` by sale_id (latest
+    recorded_at wins) in one go, so the stored sales are read once in a run and
+    not for each file. Batches that a stopped run left unmerged are merged by the
+    next. Store and product ids are checked against the tables under ``tables``.
+    Returns the merged table."""
     r = Retail.load(spark, tables)
     stores, products = r.stores, r.products
+    checked, merged = f"{checkpoint}-checked", f"{checkpoint}-merged"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        checked = validated_sales(batch, stores, products)
-        (checked.where(F.col("reason").isNotNull())
+        place = f"{checked}/batch_id={batch_id}"
+        validated_sales(batch, stores, products).write.mode("overwrite").parquet(place)
+        (spark.read.parquet(place).where(F.col("reason").isNotNull())
          .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
-        valid = (checked.where(F.col("reason").isNull()).drop("reason")
-                 .withColumn("sale_date", day("sale_date")))
-        merge_latest(spark, valid, target, "sale_id", "recorded_at",
-                     month_text(F.col("sale_date")), f"{checkpoint}-staging/batch_id={batch_id}")
 
     feed = read_feed(spark, landing, "store_sales", files_per_batch)
     run_until_caught_up(feed.writeStream.foreachBatch(load), checkpoint)
+    last = max(finished_batches(spark, merged), default=-1)
+    waiting = [i for i in finished_batches(spark, checked) if i > last]
+    if waiting:
+        rows = spark.read.parquet(*[f"{checked}/batch_id={i}" for i in waiting])
+        valid = rows.where(F.col("reason").isNull()).drop("reason").withColumn("sale_date", day("sale_date"))
+        merge_latest(spark, valid, target, "sale_id", "recorded_at", month_text(F.col("sale_date")),
+                     f"{checkpoint}-staging/batch_id={waiting[-1]}")
+        # Written after the merge: a run stopped in between merges these batches again, which changes nothing.
+        spark.range(0).write.mode("overwrite").parquet(f"{merged}/batch_id={waiting[-1]}")
     return read_parts(spark, target).select(*[c for c, _ in RAW_SCHEMAS["store_sales"]])
 
 

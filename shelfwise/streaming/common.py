@@ -61,7 +61,7 @@ def earlier_rows(spark: SparkSession, output: str, schema: str, batch_id: int, k
             .join(keys, key, "left_semi").drop("batch_id"))
 
 
-def _finished(spark: SparkSession, folder: str) -> list[int]:
+def finished_batches(spark: SparkSession, folder: str) -> list[int]:
     """The batches whose folders are complete, in order."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
@@ -82,7 +82,7 @@ class RunningTotals:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The totals, or those before a batch."""
-        whole, changes = ([i for i in _finished(self.spark, f"{self.folder}/{kind}") if before is None or i < before]
+        whole, changes = ([i for i in finished_batches(self.spark, f"{self.folder}/{kind}") if before is None or i < before]
                           for kind in ("totals", "changes"))
         last = max(whole, default=-1)
         paths = [f"{self.folder}/totals/batch_id={i}" for i in whole[-1:]]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import replenishment, sales, stock
 from shelfwise.plans import publish
 from shelfwise.retail import REPORTS, Retail
+from shelfwise.sources import ingest
 from shelfwise.sources.ingest import apply_shipment_updates
 from shelfwise.sources.reconcile import compare_tables, reconcile_stored_tables
 from shelfwise.sources.tables import load_retail_tables, new_run_dir
@@ -122,6 +123,35 @@ def test_sales_streams_restart_after_a_stopped_first_write(spark):
     assert [x.deep_sales for x in got.collect()] == [3]
 
 
+def _stops_once(monkeypatch, owner, name, calls):
+    """Makes a function fail when it is first called, and counts its calls."""
+    real = getattr(owner, name)
+
+    def run(*args, **more):
+        calls.append(name)
+        if len(calls) == 1:
+            raise RuntimeError("stopped")
+        return real(*args, **more)
+    monkeypatch.setattr(owner, name, run)
+
+
+def test_a_run_merges_all_its_files_at_once_and_after_a_stop(spark, monkeypatch):
+    tables, source, work, calls = *(new_run_dir(spark, f"t-{x}") for x in ("tables", "feed", "ingest")), []
+    frame(spark, "stores", STORES).write.parquet(f"{tables}/stores.parquet")
+    frame(spark, "products", [{"product_id": "P1"}]).write.parquet(f"{tables}/products.parquet")
+    _stops_once(monkeypatch, ingest, "merge_latest", calls)
+
+    def load():
+        return ingest.ingest_sales_increment(spark, source, tables, f"{work}/sales", f"{work}/bad", f"{work}/checkpoint").collect()
+    for i in range(3):
+        _land(spark, source, "store_sales", _sale(i, 1, "2025-05-03"), _sale(9, i + 1, "2025-06-04", recorded_at=at(f"2025-07-0{i + 1}")))
+    with pytest.raises(RuntimeError):
+        load()
+    _land(spark, source, "store_sales", _sale(0, 5, "2025-07-03", recorded_at=at("2025-07-09")), _sale(4, 0, "2025-07-03"))
+    assert {x.sale_id: x.quantity_sold for x in load()} == {"S0": 5, "S1": 1, "S2": 1, "S9": 3}
+    assert len(load()) == 4 and len(calls) == 2
+
+
 def test_running_totals_read_few_batches(spark):
     totals = common.RunningTotals(spark, new_run_dir(spark, "t-totals"), "k string", ["n"], whole_every=3)
     for batch in range(8):
