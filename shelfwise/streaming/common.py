@@ -97,6 +97,9 @@ class RunningTotals:
         """Writes a batch's changes; again if the batch runs again."""
         place = f"{self.folder}/changes/batch_id={batch_id}"
         self._summed(changes).write.mode("overwrite").parquet(place)
-        if (batch_id + 1) % self.whole_every == 0:
+        whole, changes = ([i for i in finished_batches(self.spark, f"{self.folder}/{kind}") if i <= batch_id]
+                          for kind in ("totals", "changes"))
+        last = max((i for i in whole if i < batch_id), default=-1)
+        if sum(i > last for i in changes) >= self.whole_every:
             whole = self.read(before=batch_id).unionByName(self.spark.read.schema(self.schema).parquet(place))
             self._summed(whole).write.mode("overwrite").parquet(f"{self.folder}/totals/batch_id={batch_id}")

@@ -135,6 +135,20 @@ def _stops_once(monkeypatch, owner, name, calls):
     monkeypatch.setattr(owner, name, run)
 
 
+def test_a_run_counts_all_its_files_at_once_and_after_a_stop(spark, monkeypatch):
+    source, output, calls = new_run_dir(spark, "t-feed"), new_run_dir(spark, "t-days"), []
+    _stops_once(monkeypatch, common.RunningTotals, "add", calls)
+    for i in range(3):
+        _land(spark, source, "store_sales", _sale(i, 1, "2025-05-03"), _sale(9, i, "2025-05-04", recorded_at=at(f"2025-07-0{i + 1}")))
+    with pytest.raises(RuntimeError):
+        stream_store_day_sales(spark, source, output, f"{output}-checkpoint")
+    for rows in ([_sale(9, 7, "2025-05-03", recorded_at=at("2025-07-09"))], [_sale(9, 7, "2025-05-04", recorded_at=at("2025-07-10"))]):
+        _land(spark, source, "store_sales", *rows)
+        got = stream_store_day_sales(spark, source, output, f"{output}-checkpoint").collect()
+    assert {str(x.sale_date): (x.sales, x.units) for x in got} == {"2025-05-03": (3, 3), "2025-05-04": (1, 7)}
+    assert len(calls) == 3
+
+
 def test_a_run_merges_all_its_files_at_once_and_after_a_stop(spark, monkeypatch):
     tables, source, work, calls = *(new_run_dir(spark, f"t-{x}") for x in ("tables", "feed", "ingest")), []
     frame(spark, "stores", STORES).write.parquet(f"{tables}/stores.parquet")
