@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import day
+from shelfwise.functions import day, spread
 from shelfwise.model import AS_OF
 from shelfwise.retail import Retail, report
 
@@ -22,19 +22,21 @@ def stock_movements(r: Retail, first: str, as_of: str = AS_OF) -> DataFrame:
     """Store, product, day, units sold and units received, for sales and
     deliveries from day ``first`` to ``as_of``; and each position's current
     ``stock`` in rows without a day. Rows are as they come, neither joined nor
-    summed, so every use aggregates them in one shuffle."""
+    summed, but those of a position are in one partition, so every use aggregates
+    them without another shuffle."""
     days = F.lit(first).cast("date"), F.lit(as_of).cast("date")
     zero, placed = F.lit(0).cast("long"), F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
     status = F.lower(F.trim("shipment_status"))
     received = (r.current_shipments().withColumn("day", day("received_date"))
                 .where(placed & F.col("day").between(*days) & status.isin("received", "partially received")))
-    return (r.sales(*days).where(placed)
-            .select(*_KEYS, F.col("sale_day").alias("day"), F.coalesce("quantity_sold", zero).alias("sold"),
-                    zero.alias("received"), zero.alias("stock"))
-            .unionByName(received.select(*_KEYS, "day", zero.alias("sold"), F.coalesce("quantity", zero).alias("received"),
-                                         zero.alias("stock")))
-            .unionByName(r.inventory(placed).select(*_KEYS, F.lit(None).cast("date").alias("day"), zero.alias("sold"),
-                                                    zero.alias("received"), F.coalesce("quantity", zero).alias("stock"))))
+    moved = (r.sales(*days).where(placed)
+             .select(*_KEYS, F.col("sale_day").alias("day"), F.coalesce("quantity_sold", zero).alias("sold"),
+                     zero.alias("received"), zero.alias("stock"))
+             .unionByName(received.select(*_KEYS, "day", zero.alias("sold"), F.coalesce("quantity", zero).alias("received"),
+                                          zero.alias("stock")))
+             .unionByName(r.inventory(placed).select(*_KEYS, F.lit(None).cast("date").alias("day"), zero.alias("sold"),
+                                                     zero.alias("received"), F.coalesce("quantity", zero).alias("stock"))))
+    return spread(moved, *_KEYS)
 
 
 def _month_start(as_of: str, back: int) -> date:

@@ -60,6 +60,11 @@ def test_stock_is_rebuilt_backwards(spark):
     assert len(got) == 12 and got["2026-02-28"] == (30, 4, 28) and got["2026-01-31"] == (0, 0, 2) and got["2025-03-31"] == (0, 8, 2)
 
 
+def test_positions_are_dealt_to_all_partitions(spark):
+    r = retail(spark, store_inventory=[_stock(i, 20, f"P{i}") for i in range(50)], store_sales=[_sale(1, 3, "2026-03-01")])
+    assert history.stock_history(r).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_month_ends_follow_from_each_other(spark, data_dir):
     rows = history.stock_history(Retail.load(spark, os.path.join(data_dir, "sf0.001"))).collect()
     stock = {(x.store_id, x.product_id, x.month_end): x for x in rows}
