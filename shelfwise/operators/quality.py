@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions import day
+from shelfwise.functions import day, spread
 from shelfwise.operators.replenishment import normalised_status
 from shelfwise.retail import Retail, latest_rows, report
 
@@ -66,9 +66,10 @@ def key_violations(r: Retail) -> DataFrame:
     """Key values that are null or occur in more than one row, per table and
     key, with their row counts. Every row counts, copies included.
 
-    Each table is read once; all keys are counted in one aggregation, combined
-    map-side, so a value held by many rows reaches the shuffle as one row per
-    task."""
+    Each table is read once. Nearly all values are unique, so a task that counted
+    those it reads would hold them all and combine few; values are dealt to the
+    tasks first and counted there. Nulls, which may be many, stay with the part of
+    the table they are in, and their counts are added up at the end."""
     pairs = []
     for table, cols in KEYS:
         value = F.col(cols[0])
@@ -76,9 +77,11 @@ def key_violations(r: Retail) -> DataFrame:
             any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
             value = F.when(~any_null, F.concat_ws("|", *cols))
         pairs.append((table, "|".join(cols), value))
-    counted = (_keyed(r, pairs).groupBy("table_name", "key_name", "key_value")
-               .agg(F.count(F.lit(1)).alias("row_count")))
-    return counted.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
+    key, null = ["table_name", "key_name", "key_value"], F.col("key_value").isNull()
+    dealt = spread(_keyed(r, pairs).withColumn("part", F.when(null, F.spark_partition_id())), *key, "part")
+    counted = dealt.groupBy(*key, "part").agg(F.count(F.lit(1)).alias("row_count"))
+    return (counted.where(null | (F.col("row_count") > 1))
+            .groupBy(*key).agg(F.sum("row_count").alias("row_count")))
 
 
 @report

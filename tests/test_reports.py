@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import (allocation, discounts, expiry, margin, quality, replenishment,
                                  sales, stock)
+from shelfwise.retail import Retail
 from tests.tables import CATEGORIES, STORES, at, retail
 
 
@@ -227,6 +228,16 @@ def test_key_violations_and_orphans(spark):
     assert ("store_sales", "product_id", "P1 ") in orphans
 
 
+def test_keys_are_dealt_to_tasks_before_they_are_counted(spark):
+    # Nulls in several parts of a table, made up for the test, still give one count.
+    rows = spark.range(0, 40, 1, 4).selectExpr("if(id % 2 = 0, null, 'I' || id % 20) AS inventory_id", "'ST001' AS store_id",
+                                               "'P' || id AS product_id")
+    found = quality.key_violations(Retail.from_frames(spark, store_inventory=rows))
+    assert {x.key_value: x.row_count for x in found.collect()} == {None: 20} | {f"I{i}": 2 for i in range(1, 20, 2)}
+    below = found._jdf.queryExecution().sparkPlan().toString().rsplit("Exchange", 1)
+    assert len(below) == 2 and "Aggregate" not in below[1]
+
+
 def test_audits_keep_each_key_of_a_table_apart(spark):
     # Odd rows: a null inventory_id, a null store_id, a repeated position and
     # a shipment naming an unknown warehouse and no store.
