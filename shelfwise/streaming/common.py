@@ -9,6 +9,8 @@ twice. Final tables are small aggregations over these batch folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,15 @@ def finished_batches(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found)
 
 
+def count_waiting(spark: SparkSession, arrived: str, counted: str, count: Callable[[list[int], int], None]) -> None:
+    """Calls ``count`` with the batches set aside in ``arrived`` after the last one in ``counted``, and that last one
+    (-1 if there is none). Does nothing where no batch waits."""
+    done = max(finished_batches(spark, counted), default=-1)
+    waiting = [i for i in finished_batches(spark, arrived) if i > done]
+    if waiting:
+        count(waiting, done)
+
+
 class RunningTotals:
     """Sums per key over all batches, kept as changes and, every few batches, whole totals.
 

@@ -149,6 +149,29 @@ def test_a_run_counts_all_its_files_at_once_and_after_a_stop(spark, monkeypatch)
     assert len(calls) == 3
 
 
+def test_a_run_flags_pairs_over_all_its_files_at_once_and_after_a_stop(spark, monkeypatch):
+    source, output, calls = new_run_dir(spark, "t-feed"), new_run_dir(spark, "t-pairs"), []
+    _stops_once(monkeypatch, common.RunningTotals, "add", calls)
+
+    def land(day, *sales):
+        _land(spark, source, "store_sales", *[_sale(i, 1, day, discount=discount, product_id=product, recorded_at=at(day))
+                                              for i, product, discount in sales])
+
+    def flags():
+        found = stream_repeat_discount_pairs(spark, source, output, f"{output}-checkpoint").collect()
+        return {x.product_id: (x.flagged_at, x.deep_sales) for x in found}
+    land("2025-05-01", (1, "P1", 0.2), (2, "P1", 0.0), (3, "P2", 0.2))
+    land("2025-05-02", (1, "P1", 0.2), (2, "P1", 0.2), (4, "P1", 0.2), (5, "P2", 0.2))
+    land("2025-05-03", (6, "P1", 0.2))
+    with pytest.raises(RuntimeError):
+        flags()
+    land("2025-05-04", (7, "P1", 0.2), (2, "P1", 0.3), (3, "P2", 0.2))
+    assert flags() == {"P1": (at("2025-05-03"), 4)}
+    land("2025-05-05", (3, "P2", 0.2), (8, "P2", 0.2), (2, "P1", 0.3))
+    assert flags() == {"P1": (at("2025-05-03"), 4), "P2": (at("2025-05-05"), 3)}
+    assert len(calls) == 3
+
+
 def test_a_run_merges_all_its_files_at_once_and_after_a_stop(spark, monkeypatch):
     tables, source, work, calls = *(new_run_dir(spark, f"t-{x}") for x in ("tables", "feed", "ingest")), []
     frame(spark, "stores", STORES).write.parquet(f"{tables}/stores.parquet")
