@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from shelfwise.retail import REPORTS, Retail
@@ -25,6 +27,9 @@ DESCRIBED_ANALYSES = (
     "velocity_reorder_levels", "discount_effectiveness",
 )
 DEFAULT_REPORTS = CORE_REPORTS + DESCRIBED_ANALYSES
+# Reports computed at the same time. Most end in steps of a few short tasks, which
+# would leave the other cores idle.
+AT_ONCE = 4
 
 
 def publish_reports(source, path: str | None = None, /, output: str | None = None,
@@ -34,22 +39,27 @@ def publish_reports(source, path: str | None = None, /, output: str | None = Non
     folder made for this run, and the finished folder is then renamed into
     place, so a failure at any point leaves a whole table. The version before
     moves to ``output/_replaced/<run>``, which is the caller's to keep or clear. The cleaned views all reports share are computed once
-    into the staging folder first. Returns one row per report with the rows
-    written."""
+    into the staging folder first; then a few reports are computed at a time.
+    Returns one row per report with the rows written."""
     r = source if isinstance(source, Retail) else Retail.load(source, path)
     spark = r.spark
     output = (output or new_run_dir(spark, "reports")).rstrip("/")
     run = uuid.uuid4().hex[:12]
     staging = f"{output}/_staging-{run}"
     r = r.materialized(f"{staging}/_views")
-    counts = []
-    for name in names or DEFAULT_REPORTS:
+    names = list(names or DEFAULT_REPORTS)
+
+    def publish(name: str) -> int:
         staged = f"{staging}/{name}"
         REPORTS[name](r).write.format(fmt).save(staged)
         _swap_in(spark, staged, f"{output}/{name}", f"{output}/_replaced/{run}/{name}")
-        counts.append((name, spark.read.format(fmt).load(f"{output}/{name}").count()))
+        return spark.read.format(fmt).load(f"{output}/{name}").count()
+
+    once = list(dict.fromkeys(names))
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        counts = dict(zip(once, pool.map(inheritable_thread_target(spark)(publish), once)))
     _remove_own_folder(spark, staging)
-    return spark.createDataFrame(counts, "report string, row_count bigint")
+    return spark.createDataFrame([(name, counts[name]) for name in names], "report string, row_count bigint")
 
 
 def _swap_in(spark, new: str, place: str, aside: str) -> None:

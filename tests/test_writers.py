@@ -11,7 +11,8 @@ from shelfwise.operators import sales
 from shelfwise.plans import publish
 from shelfwise.retail import REPORTS
 from shelfwise.sources.tables import new_run_dir, shared_dir, write_retail_tables
-from tests.tables import STORES, at, retail
+from tests.conftest import as_multiset
+from tests.tables import CATEGORIES, STORES, at, retail
 
 
 def _sale(i, qty, day):
@@ -86,3 +87,29 @@ def test_shared_dir_uses_the_sessions_checkpoint_folder():
 def test_shared_dir_refuses_a_local_folder_on_a_cluster():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(_Session("spark://master:7077"))
+
+
+def test_reports_that_add_up_sales_read_stored_sums(spark):
+    more = [{"discount": 0.2}, {"discount": 0.2, "total_amount": None}, {"discount": None}, {"quantity_sold": None},
+            {"sale_date": None}, {"store_id": "ST002", "quantity_sold": None}, {"product_id": "P2", "total_amount": None}]
+    rows = [_sale(10 * i + j, j + 1, f"202{4 + j % 3}-03-0{j + 1}") | extra for i, extra in enumerate([{}, *more]) for j in range(5)]
+    rows += [rows[0] | {"quantity_sold": 9, "recorded_at": at("2025-08-01")}, rows[3]]
+    r = retail(spark, stores=STORES, categories=CATEGORIES, store_sales=rows,
+               products=[{"product_id": p, "product_name": p, "category_id": "CAT01", "unit_price": 3.0, "cost_price": 1.0}
+                         for p in ("P1", "P2")],
+               store_inventory=[{"inventory_id": "I1", "store_id": "ST001", "product_id": "P1", "quantity": 60, "reorder_level": 2}])
+    stored = r.materialized(new_run_dir(spark, "t-views"))
+    for name in ("store_sales_performance", "store_margin", "tier_category_profit", "repeat_discounts",
+                 "discount_effectiveness", "velocity_reorder_levels"):
+        report = REPORTS[name](stored)
+        assert not [f for f in report.inputFiles() if "/sales/" in f], name
+        found = as_multiset(report.collect())
+        assert found and found == as_multiset(REPORTS[name](r).collect()), name
+    assert stored.summed_sales().count() < r.sales().count()
+
+
+def test_a_report_named_twice_is_published_once(spark):
+    out = new_run_dir(spark, "t-publish")
+    names = ["store_directory", "category_price_bands", "store_directory"]
+    counts = publish.publish_reports(retail(spark, stores=STORES), output=out, names=names).collect()
+    assert [tuple(c) for c in counts] == [("store_directory", 2), ("category_price_bands", 0), ("store_directory", 2)]
